@@ -181,3 +181,37 @@ def epoch_to_timestamp(frames: DataFrame) -> DataFrame:
         millis_to_timestamp(F.col("created_at")).alias("event_time"),
         millis_to_second(F.col("created_at")).alias("event_second"),
     )
+
+
+def decode_avro_lines(frames: DataFrame) -> DataFrame:
+    """Bare Avro {line int, text string} values to line and text.
+
+    A value decodes only when it is exactly a zigzag varint int within 32
+    bits, a zigzag varint byte length n >= 0 and n bytes of valid UTF-8;
+    anything else (null, truncated, trailing bytes) gives nulls.
+    """
+    from rillet.functions import avro as A
+
+    step = frames.select("partition", "offset", "value", A.head_bytes("value").alias("_b"))
+    step = step.withColumn("_l1", A.varint_length("_b", "0"))
+    step = step.withColumn("_l2", F.when(F.col("_l1") > 0, A.varint_length("_b", "_l1")))
+    step = step.withColumn("_line", F.when(F.col("_l1") > 0, A.varint_signed("_b", "0", "_l1")))
+    step = step.withColumn(
+        "_n", F.when(F.col("_l2") > 0, A.varint_signed("_b", "_l1", "_l2"))
+    )
+    head = F.col("_l1") + F.col("_l2")
+    text = F.substring(F.col("value"), head + 1, F.col("_n").cast("int")).cast("string")
+    ok = (
+        F.col("_line").between(A.INT_MIN, A.INT_MAX)
+        & (F.col("_n") >= 0)
+        & (F.col("_n") <= F.lit(2**31 - 1))
+        & (F.octet_length("value") == head + F.col("_n"))
+    )
+    ok = F.coalesce(ok, F.lit(False))
+    valid = ok & F.coalesce(F.is_valid_utf8(F.when(ok, text)), F.lit(False))
+    return step.select(
+        "partition",
+        "offset",
+        F.when(valid, F.col("_line").cast("int")).alias("line"),
+        F.when(valid, text).alias("text"),
+    )

@@ -129,3 +129,10 @@ def resolve_schema_specs(spark: SparkSession, tables_dir: str) -> DataFrame:
     from rillet.operators.specs import resolve_specs
 
     return resolve_specs(table(spark, tables_dir, "schema_specs"))
+
+
+def decode_avro(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bare Avro values of the lines topic decoded to line and text."""
+    from rillet.plans.common import LINES_TOPIC
+
+    return payloads.decode_avro_lines(topic_frames(spark, tables_dir, LINES_TOPIC))
