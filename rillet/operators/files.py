@@ -220,3 +220,15 @@ def unreadable_files(files: DataFrame) -> DataFrame:
     js = files.where((F.col("format") == "json") & _is_json_path(F.col("path")))
     json_bad = js.where(json_array_length(js).isNull()).select("path", F.lit("json").alias("format"))
     return csv_bad.unionByName(json_bad)
+
+
+def topic_offsets(records: DataFrame) -> DataFrame:
+    """Dense offsets per topic for records written in (path, record_no) order,
+    as one producer sending each file in turn to a single-partition topic."""
+    from rillet.operators.positions import dense_positions
+
+    numbered = dense_positions(records, [F.col("topic"), F.col("path"), F.col("record_no")], "_pos")
+    firsts = numbered.groupBy("topic").agg(F.min("_pos").alias("_first"))
+    return numbered.join(F.broadcast(firsts), "topic").select(
+        "*", (F.col("_pos") - F.col("_first")).alias("offset")
+    ).drop("_pos", "_first")
