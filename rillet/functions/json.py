@@ -54,6 +54,47 @@ def string_member(v: Column) -> Column:
     return F.when(variant_type(v) == "STRING", F.variant_get(v, "$", "string"))
 
 
+def text_member(v: Column) -> Column:
+    """A JSON string as is; any other non-null value as its JSON text."""
+    t = variant_type(v)
+    return F.when(t == "STRING", F.variant_get(v, "$", "string")).when(
+        v.isNotNull() & (t != "VOID"), default_style(F.to_json(v))
+    )
+
+
 def integer_member(v: Column) -> Column:
     """The member as bigint when it is a JSON integer within 64 bits."""
     return F.when(variant_type(v) == "BIGINT", F.variant_get(v, "$", "bigint"))
+
+
+def _escape_non_ascii(token: Column) -> Column:
+    """Write every non-ASCII character of a JSON string token as \\uXXXX
+    (a surrogate pair above U+FFFF), lower-case hex."""
+
+    def u(n: Column) -> Column:
+        return F.concat(F.lit("\\u"), F.lower(F.lpad(F.hex(n), 4, "0")))
+
+    def esc(c: Column) -> Column:
+        cp = F.ascii(c).cast("bigint")
+        hi = F.lit(0xD800) + F.shiftright(cp - 0x10000, 10)
+        lo = F.lit(0xDC00) + (cp - 0x10000).bitwiseAND(F.lit(0x3FF))
+        return F.when(cp < 128, c).when(cp < 0x10000, u(cp)).otherwise(F.concat(u(hi), u(lo)))
+
+    return F.when(
+        token.rlike("[^\\x00-\\x7F]"),
+        F.array_join(F.transform(F.regexp_extract_all(token, F.lit("(?s)."), 0), esc), ""),
+    ).otherwise(token)
+
+
+def default_style(compact: Column) -> Column:
+    """Compact JSON text re-rendered in the common default style: ', ' and
+    ': ' separators and ASCII-only output.  Only the layout changes, never
+    the value."""
+    tokens = F.regexp_extract_all(compact, F.lit(r'"(?:[^"\\]|\\.)*+"|[^"]++'), 0)
+    styled = F.transform(
+        tokens,
+        lambda t: F.when(t.startswith('"'), _escape_non_ascii(t)).otherwise(
+            F.regexp_replace(F.regexp_replace(t, ",", ", "), ":", ": ")
+        ),
+    )
+    return F.array_join(styled, "")

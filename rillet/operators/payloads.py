@@ -19,7 +19,7 @@ MESSAGE_FIELDS = [
 ]
 
 # Column types a decode can produce and the JSON member type each reads.
-_PARSE_TYPE = {"string": "string", "bigint": "bigint", "int": "int", "timestamp": "bigint"}
+_PARSE_TYPE = {"string": "variant", "bigint": "bigint", "int": "int", "timestamp": "bigint"}
 
 
 def payload_text(frames: DataFrame) -> Column:
@@ -30,7 +30,7 @@ def decoded_columns(text: Column, columns: list[tuple[str, str]]) -> list[Column
     """Typed columns of a JSON object payload.
 
     String columns take a JSON string as is and any other value as its JSON
-    text; bigint and int columns take JSON integers only; timestamp columns
+    text, rendered with ', ' and ': ' separators and ASCII escapes; bigint and int columns take JSON integers only; timestamp columns
     take JSON integers as epoch milliseconds (UTC).  Absent and null members,
     and payloads that are not one JSON object, give nulls.
     """
@@ -44,7 +44,9 @@ def decoded_columns(text: Column, columns: list[tuple[str, str]]) -> list[Column
     out = []
     for name, typ in columns:
         c = parsed.getField(name)
-        if typ == "timestamp":
+        if typ == "string":
+            c = J.text_member(c)
+        elif typ == "timestamp":
             c = millis_to_timestamp(c)
         out.append(c.alias(name))
     return out
