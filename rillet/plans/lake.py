@@ -70,3 +70,57 @@ def audit_branches(spark: SparkSession, tables_dir: str) -> DataFrame:
         rows = counts.select(F.lit(point).alias("point"), "branch", "rows")
         out = rows if out is None else out.unionByName(rows)
     return out
+
+
+# Reference SQL (DuckDB dialect, tables as views of the same names).
+
+# Each ref's line walked one parent at a time with a recursive CTE.
+BRANCH_LINEAGE_SQL = """
+WITH RECURSIVE walk AS (
+  SELECT table_name, ref_name, snapshot_id AS cur, CAST(0 AS BIGINT) AS depth,
+         CAST(0 AS BIGINT) AS records, CAST(NULL AS BIGINT) AS root
+  FROM lake_refs
+  UNION ALL
+  SELECT w.table_name, w.ref_name, s.parent_id, w.depth + 1,
+         w.records + coalesce(s.added_records, 0), s.snapshot_id
+  FROM walk w JOIN lake_snapshots s ON s.table_name = w.table_name AND s.snapshot_id = w.cur
+)
+SELECT w.table_name, w.ref_name, w.depth, w.records, w.root, (w.cur IS NOT NULL) AS truncated
+FROM walk w
+WHERE NOT EXISTS (
+  SELECT 1 FROM lake_snapshots s WHERE s.table_name = w.table_name AND s.snapshot_id = w.cur
+)
+"""
+
+# Fast-forward check: is main on the line of staging's head?
+PUBLISH_BRANCH_SQL = """
+WITH RECURSIVE pairs AS (
+  SELECT table_name,
+         max(snapshot_id) FILTER (WHERE ref_name = 'main' AND ref_type = 'branch') AS main_before,
+         max(snapshot_id) FILTER (WHERE ref_name = 'staging' AND ref_type = 'branch') AS staging_head
+  FROM lake_refs GROUP BY table_name
+), line AS (
+  SELECT p.table_name, s.snapshot_id, s.parent_id
+  FROM pairs p JOIN lake_snapshots s ON s.table_name = p.table_name AND s.snapshot_id = p.staging_head
+  UNION ALL
+  SELECT l.table_name, s.snapshot_id, s.parent_id
+  FROM line l JOIN lake_snapshots s ON s.table_name = l.table_name AND s.snapshot_id = l.parent_id
+), checked AS (
+  SELECT p.*, (p.main_before = p.staging_head OR EXISTS (
+           SELECT 1 FROM line l WHERE l.table_name = p.table_name AND l.snapshot_id = p.main_before)) AS can_publish
+  FROM pairs p WHERE p.main_before IS NOT NULL AND p.staging_head IS NOT NULL
+)
+SELECT table_name, main_before, staging_head, can_publish,
+       CASE WHEN can_publish THEN staging_head ELSE main_before END AS main_after
+FROM checked
+"""
+
+# Heads with commit times and the kept commit count per table.
+TABLE_HISTORY_SQL = """
+SELECT r.table_name, r.ref_name, r.ref_type, r.snapshot_id, s.committed_at AS head_committed_at,
+       CAST(coalesce(c.commits, 0) AS BIGINT) AS commits
+FROM lake_refs r
+LEFT JOIN lake_snapshots s ON s.table_name = r.table_name AND s.snapshot_id = r.snapshot_id
+LEFT JOIN (SELECT table_name, count(*) AS commits FROM lake_snapshots GROUP BY table_name) c
+       ON c.table_name = r.table_name
+"""

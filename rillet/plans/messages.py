@@ -136,3 +136,23 @@ def decode_avro(spark: SparkSession, tables_dir: str) -> DataFrame:
     from rillet.plans.common import LINES_TOPIC
 
     return payloads.decode_avro_lines(topic_frames(spark, tables_dir, LINES_TOPIC))
+
+
+# Reference SQL (DuckDB dialect).
+
+# Stored rows of each project table, nothing filtered.
+TABLE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM {name}" for name in PROJECT_TABLES
+)
+
+# Sum over partitions of last - first offset + 1, zero for a missing topic.
+TOPIC_DEPTH_SQL = """
+WITH spans AS (
+  SELECT topic, partition, max("offset") + 1 - min("offset") AS span
+  FROM topic_records GROUP BY topic, partition
+)
+SELECT t.topic, CAST(coalesce(sum(s.span), 0) AS BIGINT) AS depth
+FROM (VALUES ('message'), ('cdc'), ('lines'), ('emotions')) AS t(topic)
+LEFT JOIN spans s ON s.topic = t.topic
+GROUP BY t.topic
+"""
