@@ -21,12 +21,13 @@ def utf8_text(value: Column) -> Column:
 def is_json(text: Column) -> Column:
     """True when ``text`` as a whole is exactly one JSON value.
 
-    ``[t]`` must hold one element and ``[t,0]`` two; trailing text, a second
-    value or an early closing bracket breaks one of the two counts.
+    ``[t,0]`` must hold two elements: trailing text or a second value breaks
+    the count.  Only a ``]`` inside ``t`` can close the array early and fake
+    it, so texts holding one are also checked as ``[t]``, which must hold one.
     """
-    one = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
-    two = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
-    return F.coalesce((one == 1) & (two == 2), F.lit(False))
+    two = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    one = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(two & F.when(text.contains("]"), one).otherwise(F.lit(True)), F.lit(False))
 
 
 def is_json_object(text: Column) -> Column:

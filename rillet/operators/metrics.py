@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.time import millis_to_second, millis_to_timestamp
-from rillet.operators.payloads import decode_json, decoded_columns, payload_text
+from rillet.operators.payloads import decode_json
 
 # Typed-source columns of a message topic.
 VIEW_SOURCE_COLUMNS = [
@@ -78,12 +78,13 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 def typed_records(frames: DataFrame) -> DataFrame:
     """Typed source of a message topic plus the record's partition and offset."""
-    text = payload_text(frames)
-    return frames.select(
-        F.col("timestamp").alias("kafka_timestamp"),
-        *decoded_columns(text, [("created_at", "timestamp"), ("message", "string"), ("event_id", "string")]),
-        "partition",
-        "offset",
+    dec = decode_json(
+        frames,
+        [("created_at", "timestamp"), ("message", "string"), ("event_id", "string")],
+        keep=("timestamp", "partition", "offset"),
+    )
+    return dec.select(
+        F.col("timestamp").alias("kafka_timestamp"), "created_at", "message", "event_id", "partition", "offset"
     )
 
 

@@ -26,30 +26,61 @@ def payload_text(frames: DataFrame) -> Column:
     return J.utf8_text(F.col("value"))
 
 
-def decoded_columns(text: Column, columns: list[tuple[str, str]]) -> list[Column]:
-    """Typed columns of a JSON object payload.
+# Decoding runs in stages, each a projection whose outputs the next one reads
+# several times: payload text, JSON validity, one parse, member types, typed
+# values.  Catalyst keeps the stages apart (their outputs are not cheap to
+# recompute), so every payload is decoded and parsed once per row.
+
+
+def parse_stage(frames: DataFrame, keep: tuple[str, ...], ddl: str | None) -> DataFrame:
+    """``keep`` plus ``_text`` (UTF-8 payload), ``_json`` (one JSON value),
+    ``_obj`` (a JSON object) and ``_p`` (the object parsed under ``ddl``)."""
+    keep = list(keep)
+    t = frames.select(*keep, payload_text(frames).alias("_text"))
+    v = t.select(*keep, "_text", J.is_json(F.col("_text")).alias("_json"))
+    o = v.select(
+        *keep, "_text", "_json",
+        (F.col("_json") & F.coalesce(F.col("_text").rlike(r"^[ \t\n\r]*\{"), F.lit(False))).alias("_obj"),
+    )
+    if ddl is None:
+        return o
+    return o.select(*keep, "_text", "_json", "_obj", F.when(F.col("_obj"), F.from_json("_text", ddl)).alias("_p"))
 
-    String columns take a JSON string as is and any other value as its JSON
-    text, rendered with ', ' and ': ' separators and ASCII escapes; bigint and int columns take JSON integers only; timestamp columns
-    take JSON integers as epoch milliseconds (UTC).  Absent and null members,
-    and payloads that are not one JSON object, give nulls.
-    """
+
+def _ddl(columns: list[tuple[str, str]]) -> str:
     unsupported = [t for _, t in columns if t not in _PARSE_TYPE]
     if unsupported:
         raise ValueError(f"cannot decode JSON into {unsupported}")
-    if not columns:
-        return []
-    ddl = ", ".join(f"`{n}` {_PARSE_TYPE[t]}" for n, t in columns)
-    parsed = J.parse_object(text, ddl)
+    return ", ".join(f"`{n}` {_PARSE_TYPE[t]}" for n, t in columns)
+
+
+def typed_stage(parsed: DataFrame, keep: tuple[str, ...], columns: list[tuple[str, str]]) -> DataFrame:
+    """Typed columns from the parsed struct ``_p`` of :func:`parse_stage`.
+
+    String columns take a JSON string as is and any other value as its JSON
+    text, rendered with ', ' and ': ' separators and ASCII escapes; bigint
+    and int columns take JSON integers only; timestamp columns take JSON
+    integers as epoch milliseconds (UTC).  Absent and null members, and
+    payloads that are not one JSON object, give nulls.
+    """
+    keep = list(keep)
+    members = [F.col("_p").getField(n).alias(f"_m{i}") for i, (n, _) in enumerate(columns)]
+    kinds = [
+        J.variant_type(F.col(f"_m{i}")).alias(f"_k{i}") for i, (_, t) in enumerate(columns) if t == "string"
+    ]
+    m = parsed.select(*keep, *members).select(*keep, *[f"_m{i}" for i in range(len(columns))], *kinds)
     out = []
-    for name, typ in columns:
-        c = parsed.getField(name)
+    for i, (name, typ) in enumerate(columns):
+        c = F.col(f"_m{i}")
         if typ == "string":
-            c = J.text_member(c)
+            k = F.col(f"_k{i}")
+            c = F.when(k == "STRING", F.variant_get(c, "$", "string")).when(
+                c.isNotNull() & (k != "VOID"), J.default_style(F.to_json(c))
+            )
         elif typ == "timestamp":
             c = millis_to_timestamp(c)
         out.append(c.alias(name))
-    return out
+    return m.select(*keep, *out)
 
 
 def decode_json(
@@ -61,8 +92,9 @@ def decode_json(
 
     Undecodable records stay, as rows of nulls.
     """
-    text = payload_text(frames)
-    return frames.select(*keep, *decoded_columns(text, columns))
+    if not columns:
+        return frames.select(*keep)
+    return typed_stage(parse_stage(frames, keep, _ddl(columns)), keep, columns)
 
 
 def typed_source(frames: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
@@ -70,47 +102,28 @@ def typed_source(frames: DataFrame, columns: list[tuple[str, str]]) -> DataFrame
 
     Undeclared payload members are dropped.
     """
-    text = payload_text(frames)
-    return frames.select(
-        *decoded_columns(text, columns),
-        F.col("headers").alias("kafka_header"),
-        F.col("timestamp").alias("kafka_timestamp"),
-    )
+    src = frames.select("value", F.col("headers").alias("kafka_header"), F.col("timestamp").alias("kafka_timestamp"))
+    dec = decode_json(src, columns, keep=("kafka_header", "kafka_timestamp"))
+    return dec.select(*[n for n, _ in columns], "kafka_header", "kafka_timestamp")
 
 
-def message_member(text: Column) -> tuple[Column, Column, Column]:
-    """(is object, message variant, message type) of a payload text."""
-    is_obj = J.is_json_object(text)
-    mv = F.when(is_obj, F.from_json(text, "message variant").getField("message"))
-    return is_obj, mv, J.variant_type(mv)
+def message_stage(frames: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """``keep``, ``_text``, ``_json``, ``_obj``, ``_m`` (the member ``message``
+    as a variant) and ``_mt`` (its JSON type)."""
+    keep = list(keep)
+    p = parse_stage(frames, tuple(keep), "message variant")
+    m = p.select(*keep, "_text", "_json", "_obj", F.col("_p").getField("message").alias("_m"))
+    return m.select(*keep, "_text", "_json", "_obj", "_m", J.variant_type(F.col("_m")).alias("_mt"))
 
 
 def extract_message(frames: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """The string member ``message`` of a JSON object payload, else the payload."""
-    text = payload_text(frames)
-    _, mv, mtype = message_member(text)
-    msg = F.coalesce(F.when(mtype == "STRING", F.variant_get(mv, "$", "string")), text)
-    return frames.select(*keep, msg.alias("message"))
+    st = message_stage(frames, keep)
+    msg = F.coalesce(F.when(F.col("_mt") == "STRING", F.variant_get("_m", "$", "string")), F.col("_text"))
+    return st.select(*keep, msg.alias("message"))
 
 
-def _admission(text: Column) -> tuple[Column, list[Column]]:
-    parsed = F.when(
-        J.is_json_object(text),
-        F.from_json(text, "origin_id variant, event_id variant, created_at variant, message variant"),
-    )
-    origin = J.string_member(parsed.getField("origin_id"))
-    event = J.string_member(parsed.getField("event_id"))
-    created = J.integer_member(parsed.getField("created_at"))
-    message = J.string_member(parsed.getField("message"))
-    ok = F.coalesce(
-        origin.isNotNull() & event.isNotNull() & created.isNotNull() & message.isNotNull(), F.lit(False)
-    )
-    return ok, [
-        origin.alias("origin_id"),
-        event.alias("event_id"),
-        created.alias("created_at"),
-        message.alias("message"),
-    ]
+_ADMISSION = [("origin_id", "STRING"), ("event_id", "STRING"), ("created_at", "BIGINT"), ("message", "STRING")]
 
 
 def split_admitted(frames: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -121,10 +134,23 @@ def split_admitted(frames: DataFrame) -> tuple[DataFrame, DataFrame]:
     rest come out raw (partition, offset, timestamp, value) for quarantine.
     The two outputs partition the input.
     """
-    text = payload_text(frames)
-    ok, cols = _admission(text)
-    marked = frames.select("partition", "offset", "timestamp", "value", ok.alias("_admitted"), *cols)
-    admitted = marked.where("_admitted").select("partition", "offset", "origin_id", "event_id", "created_at", "message")
+    keep = ("partition", "offset", "timestamp", "value")
+    ddl = ", ".join(f"{n} variant" for n, _ in _ADMISSION)
+    p = parse_stage(frames, keep, ddl)
+    kinds = p.select(
+        *keep,
+        *[F.col("_p").getField(n).alias(n) for n, _ in _ADMISSION],
+        *[J.variant_type(F.col("_p").getField(n)).alias(f"_k_{n}") for n, _ in _ADMISSION],
+    )
+    ok = F.lit(True)
+    for n, kind in _ADMISSION:
+        ok = ok & F.coalesce(F.col(f"_k_{n}") == kind, F.lit(False))
+    marked = kinds.withColumn("_admitted", ok)
+    admitted = marked.where("_admitted").select(
+        "partition",
+        "offset",
+        *[F.variant_get(n, "$", "bigint" if kind == "BIGINT" else "string").alias(n) for n, kind in _ADMISSION],
+    )
     rejected = marked.where(~F.col("_admitted")).select("partition", "offset", "timestamp", "value")
     return admitted, rejected
 

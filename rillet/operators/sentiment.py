@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillet.functions import json as J
 from rillet.functions import sentiment as S
 from rillet.functions.text import lower_tokens
 from rillet.functions.time import clock_text
-from rillet.operators.payloads import extract_message, message_member, payload_text
+from rillet.operators.payloads import extract_message, message_stage
 
 
 def whitespace_tokens(frames: DataFrame) -> DataFrame:
@@ -24,36 +23,33 @@ def keyword_sentiment(frames: DataFrame) -> DataFrame:
     return msg.select("partition", "offset", S.keyword_label(lower_tokens(F.col("message"))).alias("sentiment"))
 
 
-def sentiment_columns(text: Column, now: Column | None = None) -> list[Column]:
-    """message, sentiment, timestamp and processed_at of one payload text.
+def sentiment_results(
+    frames: DataFrame, keep: tuple[str, ...] = ("partition", "offset"), now: Column | None = None
+) -> DataFrame:
+    """One sentiment result per record: message, sentiment, timestamp and
+    processed_at.
 
-    Exactly one result per payload.  Objects whose message is null or not a
-    string, JSON that is not an object, and null payloads give ``Error``.
+    Objects whose message is null or not a string, JSON that is not an
+    object, and null payloads give ``Error``.
     """
-    is_obj, mv, mtype = message_member(text)
-    is_json = J.is_json(text)
-    member = F.when(mtype == "STRING", F.variant_get(mv, "$", "string"))
-    message = F.coalesce(member, text)
+    st = message_stage(frames, keep)
+    mt = F.col("_mt")
+    member = F.when(mt == "STRING", F.variant_get("_m", "$", "string"))
     error = (
-        text.isNull()
-        | (is_obj & mv.isNotNull() & (mtype != "STRING"))
-        | (is_json & ~is_obj)
+        F.col("_text").isNull()
+        | (F.col("_obj") & F.col("_m").isNotNull() & (mt != "STRING"))
+        | (F.col("_json") & ~F.col("_obj"))
     )
-    label = F.when(error, F.lit(S.ERROR)).otherwise(S.keyword_label(lower_tokens(message)))
+    labelled = st.select(*keep, F.coalesce(member, F.col("_text")).alias("message"), error.alias("_error"))
+    label = F.when(F.col("_error"), F.lit(S.ERROR)).otherwise(S.keyword_label(lower_tokens(F.col("message"))))
     clock = now if now is not None else F.current_timestamp()
-    return [
-        message.alias("message"),
+    return labelled.select(
+        *keep,
+        "message",
         label.alias("sentiment"),
         F.unix_millis(clock).alias("timestamp"),
         clock_text(clock).alias("processed_at"),
-    ]
-
-
-def sentiment_results(
-    frames: DataFrame, keep: tuple[str, ...] = ("partition", "offset"), now: Column | None = None
-) -> DataFrame:
-    """One sentiment result per record, failures as Error results."""
-    return frames.select(*keep, *sentiment_columns(payload_text(frames), now))
+    )
 
 
 def sentiment_counts(results: DataFrame) -> DataFrame:

@@ -103,7 +103,7 @@ def export_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _sentiment_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     src = _stream(spark, tables_dir, MESSAGE_TOPIC)
-    return src.select(*sentiment.sentiment_columns(payloads.payload_text(src)))
+    return sentiment.sentiment_results(src, keep=())
 
 
 def export_text(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -37,9 +37,7 @@ def sentiment_to_topic(
     """
     spark = source.sparkSession
     src = source.withWatermark("timestamp", "0 seconds")
-    results = src.select(
-        "partition", "offset", *sentiment.sentiment_columns(payloads.payload_text(src))
-    )
+    results = sentiment.sentiment_results(src)
     values = results.select(
         F.to_json(F.struct("message", "sentiment", "timestamp", "processed_at"), {"ignoreNullFields": "false"}).alias("value"),
         _source_headers().alias("headers"),
