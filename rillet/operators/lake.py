@@ -128,23 +128,22 @@ class StagedTable:
         return data.join(F.broadcast(committed), "batch_id", "left_semi").drop("batch_id")
 
     def audit(self) -> DataFrame:
-        """Row counts of both branches, from one scan of ``staging``."""
+        """Row counts of both branches, from the commit log alone.
+
+        Each commit records the rows its batch added, so an audit reads one
+        small row per batch instead of scanning the data.
+        """
         main_head = self.head(MAIN)
-        staged = self.read(STAGING) if self.head(STAGING) >= 0 else None
-        if staged is None:
-            return self.spark.createDataFrame([(MAIN, 0), (STAGING, 0)], "branch string, rows bigint")
-        data = self.spark.read.parquet(self._p("data")).join(
-            F.broadcast(self.commits().select("batch_id")), "batch_id", "left_semi"
-        )
-        c = data.agg(
-            F.count(F.lit(1)).alias("staging"), F.count_if(F.col("batch_id") <= main_head).alias("main")
+        c = self.commits().agg(
+            F.coalesce(F.sum("added_records"), F.lit(0)).alias("staging"),
+            F.coalesce(F.sum(F.when(F.col("batch_id") <= main_head, F.col("added_records"))), F.lit(0)).alias("main"),
         )
         return c.select(
             F.explode(F.array(
-                F.struct(F.lit(MAIN).alias("branch"), F.col("main").alias("rows")),
-                F.struct(F.lit(STAGING).alias("branch"), F.col("staging").alias("rows")),
+                F.struct(F.lit(MAIN).alias("branch"), F.col("main").cast("bigint").alias("rows")),
+                F.struct(F.lit(STAGING).alias("branch"), F.col("staging").cast("bigint").alias("rows")),
             )).alias("r")
-        ).select("r.branch", F.col("r.rows").cast("bigint").alias("rows"))
+        ).select("r.branch", "r.rows")
 
     def publish(self) -> int:
         """Fast-forward ``main`` to the head of ``staging``; no rows move."""
