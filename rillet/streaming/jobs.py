@@ -9,6 +9,7 @@ from rillet.functions.specs import resolve, to_ddl
 from rillet.operators import changes, emotion, lake, payloads, sentiment
 from rillet.sources import topic_store
 from rillet.streaming.runner import fs_exists, run, sub
+from rillet.streaming.versions import BucketedVersions, key_buckets
 
 SENTIMENT_VALUE_DDL = "message string, sentiment string, timestamp bigint, processed_at string"
 
@@ -144,43 +145,46 @@ EVENT_DDL = f"seq bigint, event_id string, action string, before {changes.ROW_TY
 class KeyedTableStream:
     """The keyed table maintained from a stream of writes.
 
-    Micro-batch ``n`` reads table version ``n-1`` (the starting table for
-    the first batch), folds the batch's writes onto it and writes table
-    version ``n`` and the batch's events, each to its own folder keyed on
-    the batch id.  A replayed batch recomputes the same output from the
-    same version and overwrites it, so nothing is emitted twice.
+    The table is kept as bucketed versions (:mod:`rillet.streaming.versions`)
+    starting from ``start``.  Micro-batch ``n`` reads version ``n-1`` of only
+    the buckets its writes touch, folds the writes onto those rows and
+    commits version ``n`` of those buckets, plus the batch's events in a
+    folder keyed on the batch id.  A replayed batch recomputes the same
+    output from the same version and overwrites it, so nothing is emitted
+    twice; untouched buckets are never rewritten.
     """
 
-    def __init__(self, spark: SparkSession, root: str, start: DataFrame):
+    def __init__(self, spark: SparkSession, root: str, start: DataFrame, buckets: int = 64):
         self.spark, self.root, self.start = spark, root, start
-
-    def _table_path(self, n: int) -> str:
-        return sub(self.root, "table", f"v={n}")
+        ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in start.schema.fields)
+        self.versions = BucketedVersions(
+            spark, sub(root, "table"), ddl, key_buckets(changes.KEY, buckets), buckets, start
+        )
 
     def _events_path(self, n: int) -> str:
         return sub(self.root, "events", f"batch_id={n}")
 
-    def table_at(self, n: int) -> DataFrame:
-        for v in range(n, -1, -1):
-            if fs_exists(self.spark, sub(self._table_path(v), "_SUCCESS")):
-                return self.spark.read.parquet(self._table_path(v))
-        return self.start
-
     def apply(self, writes: DataFrame, batch_id: int) -> None:
+        writes = writes.persist()
+        try:
+            self._apply(writes, batch_id)
+        finally:
+            writes.unpersist()
+
+    def _apply(self, writes: DataFrame, batch_id: int) -> None:
+        touched = self.versions.touched(writes)
+        before = self.versions.read(batch_id - 1, only=touched)
         folded_path = sub(self.root, "fold", f"batch_id={batch_id}")
-        changes.fold(self.table_at(batch_id - 1), writes).write.mode("overwrite").parquet(folded_path)
+        changes.fold(before, writes).write.mode("overwrite").parquet(folded_path)
         folded = self.spark.read.parquet(folded_path)
         changes.events_of(folded).write.mode("overwrite").parquet(self._events_path(batch_id))
-        changes.table_of(folded).write.mode("overwrite").parquet(self._table_path(batch_id))
+        self.versions.write(changes.table_of(folded), batch_id, touched)
 
     def last_version(self) -> int:
-        from rillet.streaming.runner import list_dirs
-
-        vs = [int(n[2:]) for n in list_dirs(self.spark, sub(self.root, "table")) if n.startswith("v=")]
-        return max(vs) if vs else -1
+        return self.versions.latest()
 
     def table(self) -> DataFrame:
-        return self.table_at(self.last_version())
+        return self.versions.read()
 
     def events(self) -> DataFrame:
         if not fs_exists(self.spark, sub(self.root, "events")):
