@@ -128,22 +128,20 @@ class StagedTable:
         return data.join(F.broadcast(committed), "batch_id", "left_semi").drop("batch_id")
 
     def audit(self) -> DataFrame:
-        """Row counts of both branches, from the commit log alone.
+        """Row counts of both branches now, from the commit log alone.
 
         Each commit records the rows its batch added, so an audit reads one
-        small row per batch instead of scanning the data.
+        small row per batch instead of scanning the data.  The counts are
+        taken when called: an audit is a snapshot, not a view.
         """
         main_head = self.head(MAIN)
         c = self.commits().agg(
             F.coalesce(F.sum("added_records"), F.lit(0)).alias("staging"),
             F.coalesce(F.sum(F.when(F.col("batch_id") <= main_head, F.col("added_records"))), F.lit(0)).alias("main"),
+        ).first()
+        return self.spark.createDataFrame(
+            [(MAIN, int(c["main"])), (STAGING, int(c["staging"]))], "branch string, rows bigint"
         )
-        return c.select(
-            F.explode(F.array(
-                F.struct(F.lit(MAIN).alias("branch"), F.col("main").cast("bigint").alias("rows")),
-                F.struct(F.lit(STAGING).alias("branch"), F.col("staging").cast("bigint").alias("rows")),
-            )).alias("r")
-        ).select("r.branch", "r.rows")
 
     def publish(self) -> int:
         """Fast-forward ``main`` to the head of ``staging``; no rows move."""
