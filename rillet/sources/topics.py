@@ -81,3 +81,14 @@ def scan_as_text(frames: DataFrame) -> DataFrame:
         utf8_text(F.col("key")).alias("key"),
         utf8_text(F.col("value")).alias("value"),
     )
+
+
+def write_kafka(values: DataFrame, bootstrap_servers: str, topic: str) -> None:
+    """Append value-only records to a Kafka topic (needs the Kafka connector)."""
+    (
+        values.select(F.col("value").cast("binary").alias("value"))
+        .write.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("topic", topic)
+        .save()
+    )
