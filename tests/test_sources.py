@@ -19,3 +19,26 @@ def test_read_files_feeds_line_operators(spark):
 def test_range_predicates_cover_keys_once():
     preds = range_predicates("k", ("b", "d"))
     assert preds == ['"k" < \'b\'', '"k" >= \'b\' AND "k" < \'d\'', '"k" >= \'d\'', '"k" IS NULL']
+
+
+def test_numbered_lines_across_splits(spark):
+    from rillet.sources.files import read_numbered_lines
+
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    paths = []
+    for k in range(3):
+        p = os.path.join(scratch, f"f{k}.txt")
+        with open(p, "w", encoding="utf-8", newline="") as fh:
+            for i in range(1, 20001 + k * 7):
+                fh.write(f"file {k} line {i} {'x' * (i % 13)}\r\n" if i % 5 else f"file {k} line {i}\n")
+        paths.append(p)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        rows = read_numbered_lines(spark, paths).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert len(rows) == sum(20000 + k * 7 for k in range(3))
+    for r in rows:
+        k, i = int(r.text.split()[1]), int(r.text.split()[3])
+        assert r.path.endswith(f"f{k}.txt") and r.line == i
