@@ -72,7 +72,7 @@ def audit_branches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
-# Reference SQL (DuckDB dialect, tables as views of the same names).
+# Expected-result SQL (DuckDB dialect, tables as views of the same names).
 
 # Each ref's line walked one parent at a time with a recursive CTE.
 BRANCH_LINEAGE_SQL = """

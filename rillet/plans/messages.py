@@ -138,7 +138,7 @@ def decode_avro(spark: SparkSession, tables_dir: str) -> DataFrame:
     return payloads.decode_avro_lines(topic_frames(spark, tables_dir, LINES_TOPIC))
 
 
-# Reference SQL (DuckDB dialect).
+# Expected-result SQL (DuckDB dialect).
 
 # Stored rows of each project table, nothing filtered.
 TABLE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
