@@ -13,6 +13,7 @@ Two parts:
 
 from __future__ import annotations
 
+import math
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -189,9 +190,12 @@ def line_walk(snapshots: DataFrame, max_rounds: int = 64) -> tuple[DataFrame, li
         )
     )
     jumps = [state.select("table_name", "snapshot_id", "jump")]
-    for _ in range(max_rounds):
-        if state.where(F.col("jump").isNotNull()).limit(1).count() == 0:
-            break
+    # A line holds at most the largest table's snapshot count n, and after r
+    # rounds every pointer has skipped 2^r snapshots, so ceil(log2 n) rounds
+    # reach every line's end (and bound the work should parents form a cycle).
+    largest = s.groupBy("table_name").count().agg(F.max("count")).first()[0] or 1
+    rounds = min(max_rounds, max(1, math.ceil(math.log2(largest))))
+    for _ in range(rounds):
         j = state.select(
             "table_name",
             F.col("snapshot_id").alias("jump"),
