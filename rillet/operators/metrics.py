@@ -46,7 +46,15 @@ def distinct_seconds(frames: DataFrame) -> DataFrame:
     created = decode_json(frames, [("created_at", "bigint")], keep=("timestamp",))
     record = created.select(F.lit("record").alias("clock"), F.date_trunc("second", "timestamp").alias("second"))
     event = created.select(F.lit("event").alias("clock"), millis_to_second(F.col("created_at")).alias("second"))
-    return record.unionByName(event).where(F.col("second").isNotNull()).distinct()
+    # Null times are dropped after the grouping, through an aggregate, so the
+    # test is not pushed below the decode (where it would parse again).
+    return (
+        record.unionByName(event)
+        .groupBy("clock", "second")
+        .agg(F.count("second").alias("_n"))
+        .where(F.col("_n") > 0)
+        .drop("_n")
+    )
 
 
 def topic_depth(spark: SparkSession, frames: DataFrame, topics: list[str]) -> DataFrame:
@@ -118,19 +126,19 @@ def redelivered_events(frames: DataFrame) -> DataFrame:
     stored copies (combining map-side), the second counts per event id.
     """
     dec = decode_json(frames, [("event_id", "string")], keep=("partition", "offset", "timestamp"))
-    deliveries = (
-        dec.where(F.col("event_id").isNotNull())
-        .groupBy("event_id", "partition", "offset")
-        .agg(F.min("timestamp").alias("timestamp"))
-    )
+    deliveries = dec.groupBy("event_id", "partition", "offset").agg(F.min("timestamp").alias("timestamp"))
+    # Records without an event id are dropped through an aggregate flag, so
+    # the test stays above the decode instead of being pushed into the scan.
     return (
         deliveries.groupBy("event_id")
         .agg(
             F.count(F.lit(1)).alias("deliveries"),
             F.min("timestamp").alias("first_seen"),
             F.max("timestamp").alias("last_seen"),
+            F.max(F.col("event_id").isNotNull()).alias("_has_id"),
         )
-        .where(F.col("deliveries") >= 2)
+        .where(F.col("_has_id") & (F.col("deliveries") >= 2))
+        .drop("_has_id")
     )
 
 
@@ -141,10 +149,16 @@ def approx_distinct_events(frames: DataFrame, rsd: float = 0.01) -> DataFrame:
     memory per hour is fixed however many ids it holds.
     """
     dec = decode_json(frames, [("event_id", "string")], keep=("timestamp",))
+    # Null ids are ignored by the sketch; hours without any id are dropped
+    # after the aggregation.
     return (
-        dec.where(F.col("event_id").isNotNull())
-        .groupBy(F.date_trunc("hour", "timestamp").alias("hour"))
-        .agg(F.approx_count_distinct("event_id", rsd).cast("double").alias("distinct_events"))
+        dec.groupBy(F.date_trunc("hour", "timestamp").alias("hour"))
+        .agg(
+            F.approx_count_distinct("event_id", rsd).cast("double").alias("distinct_events"),
+            F.count("event_id").alias("_ids"),
+        )
+        .where(F.col("_ids") > 0)
+        .drop("_ids")
     )
 
 

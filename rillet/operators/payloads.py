@@ -146,15 +146,27 @@ def split_admitted(frames: DataFrame) -> tuple[DataFrame, DataFrame]:
     for n, kind in _ADMISSION:
         ok = ok & F.coalesce(F.col(f"_k_{n}") == kind, F.lit(False))
     marked = kinds.withColumn("_admitted", ok)
-    admitted = marked.where("_admitted").select(
-        "partition",
-        "offset",
-        *[F.variant_get(n, "$", "bigint" if kind == "BIGINT" else "string").alias(n) for n, kind in _ADMISSION],
+    admitted = keep_where(
+        marked,
+        F.col("_admitted"),
+        [F.col("partition"), F.col("offset")]
+        + [F.variant_get(n, "$", "bigint" if kind == "BIGINT" else "string").alias(n) for n, kind in _ADMISSION],
     )
-    rejected = marked.where(~F.col("_admitted")).select("partition", "offset", "timestamp", "value")
+    rejected = keep_where(marked, ~F.col("_admitted"), [F.col(c) for c in ("partition", "offset", "timestamp", "value")])
     return admitted, rejected
 
 
+def keep_where(df: DataFrame, condition: Column, columns: list[Column]) -> DataFrame:
+    """``columns`` of the rows where ``condition`` holds, emitted zero or one
+    per row by a generator.
+
+    A Filter on a decoded value would be pushed below the decode stages with
+    the decode inlined, parsing each payload twice; a generator keeps the
+    test where the value is computed.
+    """
+    return df.select(F.inline(F.when(condition, F.array(F.struct(*columns)))))
+
+
 def require_fields(frames: DataFrame) -> DataFrame:
     return split_admitted(frames)[0]
 

@@ -19,8 +19,8 @@ def whitespace_tokens(frames: DataFrame) -> DataFrame:
 
 def keyword_sentiment(frames: DataFrame) -> DataFrame:
     """Negative / Positive / Neutral of each record's message text."""
-    msg = extract_message(frames)
-    return msg.select("partition", "offset", S.keyword_label(lower_tokens(F.col("message"))).alias("sentiment"))
+    toks = whitespace_tokens(frames)
+    return toks.select("partition", "offset", S.keyword_label(F.col("tokens")).alias("sentiment"))
 
 
 def sentiment_results(
@@ -41,9 +41,13 @@ def sentiment_results(
         | (F.col("_json") & ~F.col("_obj"))
     )
     labelled = st.select(*keep, F.coalesce(member, F.col("_text")).alias("message"), error.alias("_error"))
-    label = F.when(F.col("_error"), F.lit(S.ERROR)).otherwise(S.keyword_label(lower_tokens(F.col("message"))))
+    # Tokens get their own column so the label's branches share one split.
+    tokens = labelled.select(
+        *keep, "message", "_error", F.when(~F.col("_error"), lower_tokens(F.col("message"))).alias("_tokens")
+    )
+    label = F.when(F.col("_error"), F.lit(S.ERROR)).otherwise(S.keyword_label(F.col("_tokens")))
     clock = now if now is not None else F.current_timestamp()
-    return labelled.select(
+    return tokens.select(
         *keep,
         "message",
         label.alias("sentiment"),
