@@ -165,3 +165,33 @@ def approx_distinct_events(frames: DataFrame, rsd: float = 0.01) -> DataFrame:
 def event_times(frames: DataFrame) -> DataFrame:
     dec = decode_json(frames, [("created_at", "bigint")])
     return dec.select("partition", "offset", millis_to_timestamp(F.col("created_at")).alias("event_time"))
+
+
+def arrival_delay(frames: DataFrame, late_seconds: int = 60, accuracy: int = 10_000) -> DataFrame:
+    """How far records trail their event time, per hour of record time.
+
+    Delay is record time minus the payload's epoch-ms ``created_at``, in
+    seconds (negative when a producer clock runs ahead).  Per hour: records
+    with an event time, approximate median, 95th and 99th percentiles (rank
+    error at most 1/``accuracy``), the largest delay and the records more
+    than ``late_seconds`` late.  Percentile sketches merge map-side.  This is
+    the figure to read before choosing a lateness bound for a windowed view.
+    """
+    dec = decode_json(frames, [("created_at", "bigint")], keep=("timestamp",))
+    delay = ((F.unix_millis("timestamp") - F.col("created_at")) / 1000.0).alias("delay")
+    timed = dec.select(F.date_trunc("hour", "timestamp").alias("hour"), delay)
+    stats = timed.groupBy("hour").agg(
+        F.count("delay").alias("records"),
+        F.percentile_approx("delay", [0.5, 0.95, 0.99], accuracy).alias("_q"),
+        F.max("delay").alias("max_delay"),
+        F.count_if(F.col("delay") > late_seconds).alias("late_records"),
+    )
+    return stats.where(F.col("records") > 0).select(
+        "hour",
+        "records",
+        F.col("_q")[0].alias("p50_delay"),
+        F.col("_q")[1].alias("p95_delay"),
+        F.col("_q")[2].alias("p99_delay"),
+        "max_delay",
+        "late_records",
+    )

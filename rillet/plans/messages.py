@@ -156,3 +156,8 @@ FROM (VALUES ('message'), ('cdc'), ('lines'), ('emotions')) AS t(topic)
 LEFT JOIN spans s ON s.topic = t.topic
 GROUP BY t.topic
 """
+
+
+def arrival_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour of record time, how far message records trail their event time."""
+    return metrics.arrival_delay(messages(spark, tables_dir))

@@ -182,3 +182,40 @@ def test_emotion_queries(spark, scale):
                 exp.append((obj["origin_id"], obj["event_id"], obj["created_at"], obj["message"], _argmax(latest[obj["event_id"]]["logits"])))
     got = [tuple(r) for r in PE.emotion_results(spark, tdir(scale)).collect()]
     assert sorted(got, key=repr) == sorted(exp, key=repr)
+
+
+def test_arrival_delay_against_exact_ranks(spark):
+    src = O.rows(table_path(tdir("sf0.01"), "topic_records"), "message")
+    per_hour = {}
+    for r in src:
+        ms = O.decode(r["value"], [("created_at", "long")])["created_at"]
+        if ms is None:
+            continue
+        ts = r["timestamp"].replace(tzinfo=None)
+        rec_ms = int((ts - dt.datetime(1970, 1, 1)).total_seconds() * 1000)
+        hour = ts.replace(minute=0, second=0, microsecond=0)
+        per_hour.setdefault(hour, []).append((rec_ms - ms) / 1000.0)
+    got = {r.hour: r for r in M.arrival_delay(spark, tdir("sf0.01")).collect()}
+    assert set(got) == set(per_hour)
+    for hour, delays in per_hour.items():
+        g, ds = got[hour], sorted(delays)
+        assert g.records == len(ds) and g.max_delay == ds[-1]
+        assert g.late_records == sum(d > 60 for d in ds)
+        for q, v in ((0.5, g.p50_delay), (0.95, g.p95_delay), (0.99, g.p99_delay)):
+            assert v in ds
+            first, last = ds.index(v), len(ds) - 1 - ds[::-1].index(v)
+            target, tol = q * (len(ds) - 1), max(2, 0.01 * len(ds))
+            assert first - tol <= target <= last + tol
+
+
+def test_approx_distinct_within_five_percent(spark):
+    src = O.rows(table_path(tdir("sf0.01"), "topic_records"), "message")
+    ids = {}
+    for r in src:
+        e = O.decode(r["value"], [("event_id", "string")])["event_id"]
+        if e is not None:
+            ids.setdefault(r["timestamp"].replace(tzinfo=None, minute=0, second=0, microsecond=0), set()).add(e)
+    got = {r.hour: r.distinct_events for r in M.approx_distinct_events(spark, tdir("sf0.01")).collect()}
+    assert set(got) == set(ids)
+    for h, s in ids.items():
+        assert abs(got[h] - len(s)) <= 0.05 * len(s)
