@@ -137,36 +137,14 @@ def upsert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kt.table()
 
 
-EVENT_JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"}
-
-
 def change_capture_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Backfill, then the change feed, delivered to a cdc topic and decoded."""
+    """Backfill, then the change feed of the streamed writes, delivered to a
+    cdc topic and read back decoded."""
     root = new_run_dir(spark, "change-capture")
-    base = table(spark, tables_dir, "keyed_rows")
-    writes = table(spark, tables_dir, "table_writes")
-    folded_path = sub(root, "fold")
-    changes.fold(base, writes).write.parquet(folded_path)
-    folded = spark.read.parquet(folded_path)
-    changes.table_of(folded).write.parquet(sub(root, "table"))
-    reads = changes.backfill(base).select(
-        F.lit(None).cast("bigint").alias("seq"), "event_id", "action",
-        F.lit(None).cast(changes.ROW_TYPE).alias("before"), "after",
-        F.lit(0).alias("_phase"), F.col("position").alias("_order"),
-    )
-    live = changes.events_of(folded).select(
-        "seq", "event_id", "action", "before", "after", F.lit(1).alias("_phase"), F.col("seq").alias("_order")
-    )
-    events = reads.unionByName(live)
-    values = events.select(
-        F.col("event_id").alias("key"),
-        F.to_json(F.struct("seq", "event_id", "action", "before", "after"), EVENT_JSON_OPTIONS).alias("value"),
-    )
-    topic_path = sub(root, "topics")
-    delivered = topic_store.append_values(spark, topic_path, CDC_TOPIC, values, key="key")
+    cc = jobs.change_capture(_writes_stream(spark, tables_dir), table(spark, tables_dir, "keyed_rows"), root)
     ddl = f"seq bigint, event_id string, action string, before {changes.ROW_TYPE}, after {changes.ROW_TYPE}"
-    v = F.from_json(F.col("value").cast("string"), ddl, EVENT_JSON_OPTIONS)
-    return delivered.select(v.alias("e")).select("e.*")
+    v = F.from_json(F.col("value").cast("string"), ddl, jobs.EVENT_JSON_OPTIONS)
+    return cc.delivered().select(v.alias("e")).select("e.*")
 
 
 def cdc_topic_tally(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -230,3 +230,105 @@ def emotion_inference(source: DataFrame, out_topic_path: str, root: str, load_mo
         topic_store.append_values(spark, out_topic_path, "emotions", batch)
 
     run(values.writeStream.foreachBatch(publish), sub(root, "checkpoint"), available_now, 30, run_seconds)
+
+
+EVENT_JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"}
+
+
+def _event_values(events: DataFrame) -> DataFrame:
+    return events.select(
+        F.col("event_id").alias("key"),
+        F.to_json(F.struct("seq", "event_id", "action", "before", "after"), EVENT_JSON_OPTIONS).alias("value"),
+        "_order",
+    )
+
+
+class ChangeCapture:
+    """Change capture of the keyed table into a change topic.
+
+    First every existing row is delivered as a ``read`` event, in ascending
+    (updated_at, event_id) order, in deliveries of ``backfill_rows`` rows;
+    after each, a cursor records its last row, so a stopped backfill resumes
+    right after it.  Then the stream of writes maintains the table
+    (:class:`KeyedTableStream`) and each micro-batch's events are delivered,
+    in ``seq`` order, as the delivery numbered after that micro-batch; a
+    replayed micro-batch rewrites its own delivery.  Rolled-back writes
+    produce nothing.
+    """
+
+    LIVE_BASE = 1 << 32
+
+    def __init__(self, spark: SparkSession, root: str, start: DataFrame, topic: str = "cdc",
+                 backfill_rows: int = 1_000_000, batch_size: int = 10):
+        self.spark, self.root, self.start, self.topic = spark, root, start, topic
+        self.backfill_rows, self.batch_size = backfill_rows, batch_size
+        self.topic_path = sub(root, "topics", topic)
+        self.table = KeyedTableStream(spark, sub(root, "state"), start)
+
+    def _cursor_path(self, n: int) -> str:
+        return sub(self.root, "backfill", f"cursor-{n:012d}")
+
+    def _cursor(self) -> tuple[int, tuple | None]:
+        from rillet.streaming.runner import list_dirs
+
+        done = sorted(
+            int(d.split("-", 1)[1]) for d in list_dirs(self.spark, sub(self.root, "backfill"))
+            if d.startswith("cursor-") and fs_exists(self.spark, sub(self._cursor_path(int(d.split("-", 1)[1])), "_SUCCESS"))
+        )
+        if not done:
+            return 0, None
+        row = self.spark.read.parquet(self._cursor_path(done[-1])).first()
+        return done[-1] + 1, (None if row["done"] else (row["updated_at"], row["event_id"]))
+
+    def backfill(self, max_deliveries: int | None = None) -> None:
+        """Deliver the existing rows not yet delivered, resuming at the cursor.
+
+        ``max_deliveries`` stops after that many deliveries, as a stopped job
+        would; calling again continues after the cursor.
+        """
+        if max_deliveries is not None and max_deliveries <= 0:
+            return
+        n, cursor = self._cursor()
+        if n > 0 and cursor is None:
+            return
+        rows = changes.backfill(self.start, cursor=cursor, batch_size=self.batch_size)
+        rows = rows.where(F.col("position") <= self.backfill_rows).persist()
+        try:
+            count = rows.count()
+            if count:
+                events = rows.select(
+                    F.lit(None).cast("bigint").alias("seq"), "event_id", "action",
+                    F.lit(None).cast(changes.ROW_TYPE).alias("before"), "after", F.col("position").alias("_order"),
+                )
+                topic_store.deliver(self.spark, self.topic_path, self.topic, _event_values(events), n,
+                                    [F.col("_order")], batch_size=self.batch_size)
+                last = rows.orderBy(F.desc("position")).select("after.updated_at", "event_id").first()
+                cursor = (last["updated_at"], last["event_id"])
+            finished = count < self.backfill_rows
+            self.spark.createDataFrame(
+                [(cursor[0] if cursor else None, cursor[1] if cursor else None, finished)],
+                "updated_at timestamp, event_id string, done boolean",
+            ).write.mode("overwrite").parquet(self._cursor_path(n))
+        finally:
+            rows.unpersist()
+        if not finished:
+            self.backfill(None if max_deliveries is None else max_deliveries - 1)
+
+    def apply(self, writes: DataFrame, batch_id: int) -> None:
+        self.table.apply(writes, batch_id)
+        events = self.spark.read.parquet(self.table._events_path(batch_id)).withColumn("_order", F.col("seq"))
+        topic_store.deliver(self.spark, self.topic_path, self.topic, _event_values(events),
+                            self.LIVE_BASE + batch_id, [F.col("_order")], batch_size=self.batch_size)
+
+    def delivered(self) -> DataFrame:
+        return topic_store.read_deliveries(self.spark, self.topic_path)
+
+
+def change_capture(writes_stream: DataFrame, start: DataFrame, root: str, available_now: bool = True,
+                   run_seconds: float | None = None, backfill_rows: int = 1_000_000) -> ChangeCapture:
+    """Backfill the keyed table, then deliver the change events of a stream of writes."""
+    spark = writes_stream.sparkSession
+    cc = ChangeCapture(spark, root, start, backfill_rows=backfill_rows)
+    cc.backfill()
+    run(writes_stream.writeStream.foreachBatch(cc.apply), sub(root, "checkpoint"), available_now, 30, run_seconds)
+    return cc

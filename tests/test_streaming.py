@@ -101,3 +101,26 @@ def test_sentiment_job_one_output_per_input(spark):
     assert sorted(rows, key=repr) == sorted(exp.collect(), key=repr)
     assert got.count() == frames.count()
     assert got.where(F.col("processed_at").rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$")).count() == frames.count()
+
+
+def test_change_capture_resumes_backfill_and_replays_without_repeats(spark):
+    base = read_table(spark, tdir(), "keyed_rows")
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    root = os.path.join(scratch, "capture")
+    first = jobs.ChangeCapture(spark, root, base, backfill_rows=100)
+    first.backfill(max_deliveries=3)
+    assert first.delivered().count() == 300
+    again = jobs.ChangeCapture(spark, root, base, backfill_rows=100)
+    again.backfill()
+    delivered = again.delivered().collect()
+    keys = sorted(bytes(r.key).decode() for r in delivered)
+    assert keys == sorted(r.event_id for r in base.collect())
+    by_part = {}
+    for r in delivered:
+        by_part.setdefault(r.partition, []).append(r.offset)
+    assert all(sorted(v) == list(range(len(v))) for v in by_part.values())
+    writes = read_table(spark, tdir(), "table_writes")
+    again.apply(writes, 0)
+    again.apply(writes, 0)
+    live = again.delivered().count() - len(delivered)
+    assert live == changes.change_feed(base, writes).count()
