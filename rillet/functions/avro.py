@@ -52,6 +52,15 @@ def head_bytes(name: str, n: int = 20) -> Column:
     )
 
 
+def bytes_at(name: str, start_sql: str, n: int = 10) -> Column:
+    """``n`` bytes of binary column ``name`` from 0-based ``start_sql``, as ints."""
+    h = f"hex(substring(`{name}`, CAST(({start_sql}) + 1 AS INT), {n}))"
+    return F.expr(
+        f"transform(sequence(0, CAST(length({h}) / 2 AS INT) - 1), "
+        f"i -> CAST(conv(substring({h}, i * 2 + 1, 2), 16, 10) AS INT))"
+    )
+
+
 def varint_length(bytes_name: str, start_sql: str) -> Column:
     """Bytes taken by the varint starting at 0-based ``start_sql``; 0 if cut off."""
     return F.expr(

@@ -223,35 +223,57 @@ def epoch_to_timestamp(frames: DataFrame) -> DataFrame:
     )
 
 
-def decode_avro_lines(frames: DataFrame) -> DataFrame:
-    """Bare Avro {line int, text string} values to line and text.
+AVRO_FIELD_TYPES = ("int", "bigint", "string")
+
 
-    A value decodes only when it is exactly a zigzag varint int within 32
-    bits, a zigzag varint byte length n >= 0 and n bytes of valid UTF-8;
-    anything else (null, truncated, trailing bytes) gives nulls.
+def decode_avro(
+    frames: DataFrame,
+    columns: list[tuple[str, str]],
+    keep: tuple[str, ...] = ("partition", "offset"),
+) -> DataFrame:
+    """Bare Avro values of a flat record to typed columns.
+
+    Fields are read in order: int and long fields as zigzag varints (ints
+    within 32 bits), strings as a zigzag varint byte length n >= 0 followed
+    by n bytes of valid UTF-8.  A value decodes only when its fields use it
+    up exactly; null, truncated, over-long or otherwise undecodable values
+    give nulls in every column.  Each field is one projection over the
+    previous one, reading at most ten bytes for its varint.
     """
     from rillet.functions import avro as A
 
-    step = frames.select("partition", "offset", "value", A.head_bytes("value").alias("_b"))
-    step = step.withColumn("_l1", A.varint_length("_b", "0"))
-    step = step.withColumn("_l2", F.when(F.col("_l1") > 0, A.varint_length("_b", "_l1")))
-    step = step.withColumn("_line", F.when(F.col("_l1") > 0, A.varint_signed("_b", "0", "_l1")))
-    step = step.withColumn(
-        "_n", F.when(F.col("_l2") > 0, A.varint_signed("_b", "_l1", "_l2"))
-    )
-    head = F.col("_l1") + F.col("_l2")
-    text = F.substring(F.col("value"), head + 1, F.col("_n").cast("int")).cast("string")
-    ok = (
-        F.col("_line").between(A.INT_MIN, A.INT_MAX)
-        & (F.col("_n") >= 0)
-        & (F.col("_n") <= F.lit(2**31 - 1))
-        & (F.octet_length("value") == head + F.col("_n"))
-    )
-    ok = F.coalesce(ok, F.lit(False))
-    valid = ok & F.coalesce(F.is_valid_utf8(F.when(ok, text)), F.lit(False))
-    return step.select(
-        "partition",
-        "offset",
-        F.when(valid, F.col("_line").cast("int")).alias("line"),
-        F.when(valid, text).alias("text"),
+    bad = [t for _, t in columns if t not in AVRO_FIELD_TYPES]
+    if bad:
+        raise ValueError(f"cannot decode Avro fields of type {bad}")
+    keep = list(keep)
+    df = frames.select(*keep, "value", F.lit(0).cast("bigint").alias("_at"), F.lit(True).alias("_ok"))
+    done: list[str] = []
+    for i, (_, typ) in enumerate(columns):
+        step = df.select("*", A.bytes_at("value", "_at").alias("_b"))
+        step = step.select("*", A.varint_length("_b", "0").alias("_l"))
+        step = step.select("*", F.when(F.col("_l") > 0, A.varint_signed("_b", "0", "_l")).alias(f"_v{i}"))
+        ok = F.col("_ok") & F.coalesce(F.col("_l") > 0, F.lit(False))
+        after = F.col("_at") + F.col("_l")
+        v = F.col(f"_v{i}")
+        if typ == "int":
+            ok = ok & F.coalesce(v.between(A.INT_MIN, A.INT_MAX), F.lit(False))
+        if typ == "string":
+            fits = F.coalesce((v >= 0) & (v <= F.octet_length("value") - after), F.lit(False))
+            text = F.when(ok & fits, F.substring(F.col("value"), (after + 1).cast("int"), v.cast("int")).cast("string"))
+            ok = ok & fits & F.coalesce(F.is_valid_utf8(text), F.lit(False))
+            step = step.select("*", text.alias(f"_s{i}"))
+            after = after + F.when(fits, v).otherwise(F.lit(0))
+            done.append(f"_s{i}")
+        else:
+            done.append(f"_v{i}")
+        df = step.select(*keep, "value", *done, after.alias("_at"), ok.alias("_ok"))
+    valid = F.col("_ok") & F.coalesce(F.octet_length("value") == F.col("_at"), F.lit(False))
+    return df.select(
+        *keep,
+        *[F.when(valid, F.col(c).cast(t)).alias(n) for c, (n, t) in zip(done, columns)],
     )
+
+
+def decode_avro_lines(frames: DataFrame) -> DataFrame:
+    """Bare Avro {line int, text string} values to line and text."""
+    return decode_avro(frames, [("line", "int"), ("text", "string")])

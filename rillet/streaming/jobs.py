@@ -75,10 +75,13 @@ def lake_ingest(
     available_now: bool = True,
     run_seconds: float | None = None,
     publish: bool = True,
+    payload_format: str = "json",
 ) -> tuple[lake.StagedTable, list[tuple[str, DataFrame]]]:
     """Decode a message stream under a schema spec into a branched table.
 
-    The spec is validated before anything starts.  Each micro-batch is
+    Payloads are JSON objects or, with ``payload_format="avro"``, bare Avro
+    records of the spec's fields.  The spec is validated before anything
+    starts.  Each micro-batch is
     staged as its own batch on ``staging`` (a replay rewrites it); ``main``
     is untouched until the stream stops, the branches are audited, ``main``
     is fast-forwarded and audited again.
@@ -86,7 +89,12 @@ def lake_ingest(
     spark = source.sparkSession
     columns = resolve(style, spec, topic)
     table = lake.StagedTable(spark, table_root).create(to_ddl(columns))
-    decoded = payloads.decode_json(source, columns, keep=())
+    if payload_format == "json":
+        decoded = payloads.decode_json(source, columns, keep=())
+    elif payload_format == "avro":
+        decoded = payloads.decode_avro(source, columns, keep=())
+    else:
+        raise ValueError(f"unknown payload format {payload_format!r}")
 
     def stage(batch: DataFrame, batch_id: int) -> None:
         table.stage(batch, batch_id)

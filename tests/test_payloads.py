@@ -146,3 +146,21 @@ def test_record_names(spark):
     df = spark.createDataFrame([(n,) for n in names], "t string")
     got = [r.n for r in df.select(FO.avro_record_name(F.col("t")).alias("n")).collect()]
     assert got == ["_9lives", "ingest_v2", "notes..archive", "_", "x", "müll", "a"]
+
+
+def test_generic_avro_records_round_trip(spark):
+    from pyspark.sql import functions as F
+
+    from rillet.functions import avro as A
+
+    # Made-up records for the test, including odd values.
+    rows = [(0, "", -(2**40)), (-1, "é☃😀", 2**62), (2**31 - 1, "x" * 300, 0), (-(2**31), "tab\there", -5)]
+    df = spark.createDataFrame(rows, "a int, s string, b bigint").withColumn("partition", F.lit(0)).withColumn("offset", F.lit(0).cast("bigint"))
+    enc = df.select("partition", "offset", F.concat(A.encode_long("a"), A.encode_string("s"), A.encode_long("b")).alias("value"))
+    cols = [("a", "int"), ("s", "string"), ("b", "bigint")]
+    got = sorted(tuple(r)[2:] for r in payloads.decode_avro(enc, cols).collect())
+    assert got == sorted(rows)
+    broken = enc.select("partition", "offset", F.concat("value", F.lit(b"\x00")).alias("value"))
+    assert all(r.a is None and r.s is None for r in payloads.decode_avro(broken, cols).collect())
+    cut = enc.select("partition", "offset", F.expr("substring(value, 1, octet_length(value) - 1)").alias("value"))
+    assert all(r.a is None for r in payloads.decode_avro(cut, cols).collect())

@@ -124,3 +124,14 @@ def test_change_capture_resumes_backfill_and_replays_without_repeats(spark):
     again.apply(writes, 0)
     live = again.delivered().count() - len(delivered)
     assert live == changes.change_feed(base, writes).count()
+
+
+def test_lake_ingest_of_avro_payloads(spark):
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    src = stream_topics(spark, tdir(), "lines", glob="topic_records.parquet")
+    spec = '[{"name":"line","type":"int"},{"name":"text","type":"string"}]'
+    t, audits = jobs.lake_ingest(src, os.path.join(scratch, "t"), "avro", spec, "lines", scratch, payload_format="avro")
+    frames = read_table(spark, tdir(), "topic_records").where("topic = 'lines'")
+    want = payloads.decode_avro_lines(frames).select("line", "text").collect()
+    assert sorted(t.read("main").collect(), key=repr) == sorted(want, key=repr)
+    assert {r.branch: r.rows for r in audits[0][1].collect()} == {"main": 0, "staging": len(want)}
