@@ -229,6 +229,6 @@ def topic_offsets(records: DataFrame) -> DataFrame:
 
     numbered = dense_positions(records, [F.col("topic"), F.col("path"), F.col("record_no")], "_pos")
     firsts = numbered.groupBy("topic").agg(F.min("_pos").alias("_first"))
-    return numbered.join(F.broadcast(firsts), "topic").select(
+    return numbered.join(firsts, "topic").select(
         "*", (F.col("_pos") - F.col("_first")).alias("offset")
     ).drop("_pos", "_first")

@@ -126,7 +126,7 @@ class StagedTable:
             return self.spark.createDataFrame([], self.ddl())
         data = self.spark.read.parquet(self._p("data")).where(F.col("batch_id") <= head)
         committed = self.commits().where(F.col("batch_id") <= head).select("batch_id")
-        return data.join(F.broadcast(committed), "batch_id", "left_semi").drop("batch_id")
+        return data.join(committed, "batch_id", "left_semi").drop("batch_id")
 
     def audit(self) -> DataFrame:
         """Row counts of both branches now, from the commit log alone.

@@ -70,6 +70,7 @@ def topic_depth(spark: SparkSession, frames: DataFrame, topics: list[str]) -> Da
     )
     per_topic = per_partition.groupBy("topic").agg(F.sum("span").alias("depth"))
     wanted = spark.createDataFrame([(t,) for t in topics], "topic string")
+    # per_topic holds at most one row per requested topic.
     return wanted.join(F.broadcast(per_topic), "topic", "left").select(
         "topic", F.coalesce(F.col("depth"), F.lit(0)).cast("bigint").alias("depth")
     )

@@ -52,7 +52,7 @@ def read_numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
         "path", "_split", "_pid", "_first",
         (F.sum("_n").over(Window.partitionBy("path").orderBy("_split")) - F.col("_n")).alias("_before"),
     )
-    return tagged.join(F.broadcast(starts), ["path", "_split", "_pid"]).select(
+    return tagged.join(starts, ["path", "_split", "_pid"]).select(
         "path",
         (F.col("_before") + F.col("_local") - F.col("_first") + 1).cast("bigint").alias("line"),
         "text",
