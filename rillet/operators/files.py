@@ -159,15 +159,36 @@ def csv_records(files: DataFrame) -> DataFrame:
     )
 
 
+def _quoted(x: Column) -> Column:
+    """A text as a JSON string literal."""
+    wrapped = F.to_json(F.array(x))
+    return wrapped.substr(F.lit(2), F.length(wrapped) - 2)
+
+
+def _element_texts(text: Column) -> Column:
+    """JSON texts of the elements of a top-level array, null if not one.
+
+    Elements are read as variants; an array the variant reader rejects (an
+    object with a repeated key) is read again as strings, where objects,
+    arrays and scalars keep their JSON text and string elements are quoted
+    again.  In that second reading a string whose content is itself one
+    JSON value (such as "5") cannot be told from that value.
+    """
+    as_variant = F.transform(F.from_json(text, "array<variant>"), lambda v: F.coalesce(F.to_json(v), F.lit("null")))
+    as_string = F.transform(
+        F.from_json(text, "array<string>"),
+        lambda x: F.when(x.isNull(), F.lit("null")).when(J.is_json(x), x).otherwise(_quoted(x)),
+    )
+    is_array = J.is_json(text) & text.rlike(r"^[ \t\n\r]*\[")
+    return F.when(is_array, F.coalesce(as_variant, as_string))
+
+
 def json_array_elements(files: DataFrame) -> DataFrame:
     """One row per element of a .json file's top-level array, as JSON text."""
     js = files.where((F.col("format") == "json") & _is_json_path(F.col("path")))
-    text = F.col("content")
-    is_array = J.is_json(text) & text.rlike(r"^[ \t\n\r]*\[")
-    elements = F.when(is_array, F.from_json(text, "array<variant>"))
-    return js.select("path", "topic", F.posexplode(elements).alias("_pos", "_v")).select(
-        "path", "topic", (F.col("_pos") + 1).cast("int").alias("position"),
-        F.coalesce(F.to_json(F.col("_v")), F.lit("null")).alias("value"),
+    staged = js.select("path", "topic", _element_texts(F.col("content")).alias("_els"))
+    return staged.select("path", "topic", F.posexplode("_els").alias("_pos", "value")).select(
+        "path", "topic", (F.col("_pos") + 1).cast("int").alias("position"), "value"
     )
 
 

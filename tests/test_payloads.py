@@ -164,3 +164,13 @@ def test_generic_avro_records_round_trip(spark):
     assert all(r.a is None and r.s is None for r in payloads.decode_avro(broken, cols).collect())
     cut = enc.select("partition", "offset", F.expr("substring(value, 1, octet_length(value) - 1)").alias("value"))
     assert all(r.a is None for r in payloads.decode_avro(cut, cols).collect())
+
+
+def test_json_array_with_repeated_keys(spark):
+    import json
+
+    # Made-up file content for the test: an object repeats a key.
+    content = '[{"a": 1, "a": 2}, "s", 5, null, [1, "x"], "say \\"hi\\"", "é"]'
+    files = spark.createDataFrame([("f.json", "json", "t", content)], "path string, format string, topic string, content string")
+    got = [json.loads(r.value) for r in FO.json_array_elements(files).orderBy("position").collect()]
+    assert got == json.loads(content)
