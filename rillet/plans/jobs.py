@@ -163,6 +163,6 @@ def emotion_inference_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_run_dir(spark, "emotion")
     out = sub(root, "topics")
     jobs.emotion_inference(_stream(spark, tables_dir, MESSAGE_TOPIC), out, root, emotion.hashed_token_model())
-    published = topic_store.read_store(spark, out).where(F.col("topic") == "emotions")
+    published = topic_store.read_deliveries(spark, out).where(F.col("topic") == "emotions")
     labelled = published.select(F.from_json(F.col("value").cast("string"), "emotion string").getField("emotion").alias("emotion"))
     return emotion.emotion_counts(labelled)

@@ -31,7 +31,10 @@ def sentiment_to_topic(
     run_seconds: float | None = None,
 ) -> None:
     """Label every record of a message stream and publish one JSON result
-    per input to ``out_topic``, at least once.
+    per input to ``out_topic``.
+
+    Each micro-batch is delivered under its own delivery number, so a
+    replayed micro-batch rewrites its delivery rather than adding to it.
 
     A zero-lateness watermark is declared on record time; only stateless
     steps follow it, so no record is dropped.
@@ -40,19 +43,23 @@ def sentiment_to_topic(
     src = source.withWatermark("timestamp", "0 seconds")
     results = sentiment.sentiment_results(src)
     values = results.select(
+        F.lit(None).cast("binary").alias("key"),
         F.to_json(F.struct("message", "sentiment", "timestamp", "processed_at"), {"ignoreNullFields": "false"}).alias("value"),
         _source_headers().alias("headers"),
+        F.col("partition").alias("_src_partition"),
+        F.col("offset").alias("_src_offset"),
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        topic_store.append_values(spark, out_topic_path, out_topic, batch)
+        topic_store.deliver(spark, out_topic_path, out_topic, batch, batch_id,
+                            [F.col("_src_partition"), F.col("_src_offset")])
 
     run(values.writeStream.foreachBatch(publish), sub(root, "checkpoint"), available_now, 30, run_seconds)
 
 
 def read_sentiment_topic(spark: SparkSession, out_topic_path: str, out_topic: str) -> DataFrame:
     """The output topic's records decoded, tagged with the source position."""
-    rec = topic_store.read_store(spark, out_topic_path).where(F.col("topic") == out_topic)
+    rec = topic_store.read_deliveries(spark, out_topic_path).where(F.col("topic") == out_topic)
     hdr = F.map_from_entries("headers")
     v = F.from_json(F.col("value").cast("string"), SENTIMENT_VALUE_DDL)
     return rec.select(
@@ -226,16 +233,20 @@ def route_stream(cdc_stream: DataFrame, out: str, root: str, available_now: bool
 
 def emotion_inference(source: DataFrame, out_topic_path: str, root: str, load_model, available_now: bool = True,
                       run_seconds: float | None = None) -> None:
-    """Admit, classify and publish labelled messages as JSON values."""
+    """Admit, classify and publish labelled messages as JSON values, one
+    delivery per micro-batch (a replay rewrites it)."""
     spark = source.sparkSession
     admitted = payloads.require_fields(source)
     labelled = emotion.classify_emotion(admitted, load_model)
+    order = ["event_id", "created_at", "origin_id", "message"]
     values = labelled.select(
-        F.to_json(F.struct("origin_id", "event_id", "created_at", "message", "emotion")).alias("value")
+        F.col("event_id").alias("key"),
+        F.to_json(F.struct("origin_id", "event_id", "created_at", "message", "emotion")).alias("value"),
+        *[F.col(c).alias(f"_o_{c}") for c in order],
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        topic_store.append_values(spark, out_topic_path, "emotions", batch)
+        topic_store.deliver(spark, out_topic_path, "emotions", batch, batch_id, [F.col(f"_o_{c}") for c in order])
 
     run(values.writeStream.foreachBatch(publish), sub(root, "checkpoint"), available_now, 30, run_seconds)
 

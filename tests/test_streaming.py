@@ -135,3 +135,21 @@ def test_lake_ingest_of_avro_payloads(spark):
     want = payloads.decode_avro_lines(frames).select("line", "text").collect()
     assert sorted(t.read("main").collect(), key=repr) == sorted(want, key=repr)
     assert {r.branch: r.rows for r in audits[0][1].collect()} == {"main": 0, "staging": len(want)}
+
+
+def test_redelivery_rewrites_and_offsets_continue(spark):
+    from rillet.sources import topic_store
+
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    path = os.path.join(scratch, "t")
+    vals = spark.range(25).select(F.lit(None).cast("binary").alias("key"), F.col("id").cast("string").alias("value"), "id")
+    topic_store.deliver(spark, path, "t", vals, 0, [F.col("id")])
+    topic_store.deliver(spark, path, "t", vals, 0, [F.col("id")])
+    topic_store.deliver(spark, path, "t", vals.where("id < 7"), 1, [F.col("id")])
+    rows = topic_store.read_deliveries(spark, path).collect()
+    assert len(rows) == 32
+    by_part = {}
+    for r in rows:
+        by_part.setdefault(r.partition, []).append(r.offset)
+    assert all(sorted(v) == list(range(len(v))) for v in by_part.values())
+    assert max(r.delivery_batch for r in rows) <= 25 // 10
