@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from rillet.functions.specs import resolve
 from rillet.operators import changes, emotion, lake, payloads, sentiment
-from rillet.operators.metrics import VIEW_SOURCE_COLUMNS
 from rillet.plans.common import CDC_TOPIC, MESSAGE_TOPIC, table
 from rillet.plans.messages import MESSAGE_AVRO_SPEC, MESSAGE_JSON_SPEC, MESSAGE_SQL_SPEC
 from rillet.sources import topic_store

@@ -1,7 +1,5 @@
 import os
 
-from pyspark.sql import functions as F
-
 from rillet.operators import emotion, payloads
 from rillet.plans.common import messages
 

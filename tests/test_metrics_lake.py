@@ -5,9 +5,9 @@ import os
 import pytest
 
 from rillet.functions.emotion import EMOTIONS
-from rillet.operators import changes, emotion, lake, metrics, payloads
+from rillet.operators import changes, emotion, lake
 from rillet.plans import messages as M
-from rillet.plans.common import messages, topic_frames
+from rillet.plans.common import topic_frames
 from rillet.sources.tables import read_table, table_path
 from tests import oracles as O
 

@@ -1,8 +1,6 @@
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
-
 from rillet.plans import jobs as PJ
 from rillet.plans import messages as PM
 from rillet.sources.tables import table_path
