@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rillet.functions.specs import resolve
 from rillet.operators import metrics, payloads, sentiment
 from rillet.plans.common import messages, table, topic_frames
+from rillet.sources.tables import new_run_dir
 from rillet.sources.topics import scan_as_text
 
 # The schema specs the message jobs are launched with.
@@ -37,7 +40,11 @@ def extract_message(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def require_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return payloads.require_fields(messages(spark, tables_dir))
+    """Admitted message records; the rejected ones are written to a
+    separate rejects output beside them."""
+    admitted, rejected = payloads.split_admitted(messages(spark, tables_dir))
+    rejected.write.parquet(os.path.join(new_run_dir(spark, "message-rejects"), "rejects"))
+    return admitted
 
 
 def message_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
