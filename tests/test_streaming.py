@@ -153,3 +153,23 @@ def test_redelivery_rewrites_and_offsets_continue(spark):
         by_part.setdefault(r.partition, []).append(r.offset)
     assert all(sorted(v) == list(range(len(v))) for v in by_part.values())
     assert max(r.delivery_batch for r in rows) <= 25 // 10
+
+
+def test_launched_lake_ingest_resumes_from_its_checkpoint(spark):
+    from rillet.streaming import entry
+
+    src = pq.read_table(table_path(tdir(), "topic_records"))
+    src = src.filter(pc.equal(src["topic"], "message"))
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing = os.path.join(scratch, "topics")
+    half = pc.less(src["offset"], 700)
+    _land(src, landing, [half], ["a.parquet"])
+    spec = '{"message":"string","created_at":"number","event_id":"string","origin_id":"string"}'
+    out = os.path.join(scratch, "lake")
+    # Launch twice over the same topic folder, adding a file between launches.
+    t, _ = entry.lake_ingest(spark, "message", None, out, "json", spec, source=landing)
+    first = t.read("main").count()
+    _land(src, landing, [pc.invert(half)], ["b.parquet"])
+    t, _ = entry.lake_ingest(spark, "message", None, out, "json", spec, source=landing)
+    assert first == src.filter(half).num_rows
+    assert t.read("main").count() == src.num_rows
