@@ -31,6 +31,17 @@ _RECORD = f"({_FIELD}(?:,{_FIELD})*+)\n"
 _FIELD_IN_RECORD = f"((?:{_QUOTED}|{_UNQUOTED})),"
 
 
+def spread_files(files: DataFrame) -> DataFrame:
+    """Spread whole files over the cluster by path.
+
+    Many files can share one storage split, which would leave their
+    splitting and parsing to a single task; an explicit partition count
+    keeps adaptive execution from packing them back together.
+    """
+    n = files.sparkSession.sparkContext.defaultParallelism
+    return files.repartition(n, F.col("path"))
+
+
 def _is_json_path(path: Column) -> Column:
     return path.endswith(".json")
 

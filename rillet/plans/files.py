@@ -9,7 +9,7 @@ from rillet.plans.common import table
 
 
 def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return table(spark, tables_dir, "source_files")
+    return files.spread_files(table(spark, tables_dir, "source_files"))
 
 
 def text_records(spark: SparkSession, tables_dir: str) -> DataFrame:

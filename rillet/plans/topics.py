@@ -27,7 +27,7 @@ def file_to_topic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     totals and the files that cannot be read are written beside them.
     """
     root = new_run_dir(spark, "file-to-topic")
-    src = table(spark, tables_dir, "source_files")
+    src = files.spread_files(table(spark, tables_dir, "source_files"))
     records = files.file_records(src)
     placed = files.topic_offsets(records)
     placed.select(
