@@ -22,9 +22,22 @@ def read_topics(spark: SparkSession, path: str, topic: str | None = None) -> Dat
     """Bounded read of a stored topic dump from the earliest offset.
 
     Reading commits nothing; the filter on ``topic`` reaches the Parquet scan.
+    A dump stored in fewer splits than the cluster has cores is spread
+    evenly first, so payload parsing uses every core; a large dump keeps its
+    splits and is not shuffled.
     """
     df = spark.read.schema(TOPIC_FRAME_SCHEMA).parquet(path)
-    return df if topic is None else df.where(F.col("topic") == topic)
+    df = df if topic is None else df.where(F.col("topic") == topic)
+    return spread_small(df)
+
+
+def spread_small(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism when it has fewer
+    partitions (the check looks at the plan only and runs no job)."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
 
 
 def stream_topics(
