@@ -66,8 +66,14 @@ def stream_kafka(
     topic: str,
     starting_offsets: str = "earliest",
     read_committed: bool = False,
+    min_partitions: int | None = None,
 ) -> DataFrame:
-    """Unbounded read of a Kafka topic (needs the Kafka connector on the classpath)."""
+    """Unbounded read of a Kafka topic (needs the Kafka connector on the classpath).
+
+    Each topic partition is split into offset ranges so that a micro-batch
+    has at least ``min_partitions`` tasks (default: the cluster's cores),
+    which spreads payload parsing without a shuffle.
+    """
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
@@ -75,6 +81,7 @@ def stream_kafka(
         .option("startingOffsets", starting_offsets)
         .option("failOnDataLoss", "false")
         .option("includeHeaders", "true")
+        .option("minPartitions", min_partitions or spark.sparkContext.defaultParallelism)
     )
     if read_committed:
         reader = reader.option("kafka.isolation.level", "read_committed")
