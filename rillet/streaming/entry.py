@@ -24,12 +24,13 @@ from rillet.sources.topics import stream_kafka, stream_topics
 from rillet.streaming import jobs, views
 
 
-def _source(spark: SparkSession, topic: str, source: str | None, brokers: str | None) -> DataFrame:
+def _source(spark: SparkSession, topic: str, source: str | None, brokers: str | None,
+            glob: str | None = None) -> DataFrame:
     if brokers:
         return stream_kafka(spark, brokers, topic)
     if not source:
         raise ValueError("give either brokers or a source folder")
-    return stream_topics(spark, source, topic)
+    return stream_topics(spark, source, topic, glob=glob)
 
 
 def _home(spark: SparkSession, job: str, *names: str) -> str:
@@ -37,34 +38,36 @@ def _home(spark: SparkSession, job: str, *names: str) -> str:
 
 
 def lake_ingest(spark: SparkSession, topic: str, run_seconds: float | None, output: str, payload_format: str,
-                spec: str, style: str = "json", source: str | None = None, brokers: str | None = None):
+                spec: str, style: str = "json", source: str | None = None, brokers: str | None = None,
+                glob: str | None = None):
     """Stream ``topic`` into the branched table at ``output``, then audit and publish."""
     resolve(style, spec, topic)
     return jobs.lake_ingest(
-        _source(spark, topic, source, brokers), output, style, spec, topic, _home(spark, "lake-ingest", topic),
+        _source(spark, topic, source, brokers, glob), output, style, spec, topic, _home(spark, "lake-ingest", topic),
         available_now=run_seconds is None, run_seconds=run_seconds, payload_format=payload_format,
     )
 
 
 def raw_archive(spark: SparkSession, topic: str, run_seconds: float | None, output: str, fmt: str = "json",
-                source: str | None = None, brokers: str | None = None) -> None:
+                source: str | None = None, brokers: str | None = None, glob: str | None = None) -> None:
     """Archive the unparsed records of ``topic`` to ``output``."""
-    jobs.archive_raw(_source(spark, topic, source, brokers), output, _home(spark, "raw-archive", topic), fmt,
+    jobs.archive_raw(_source(spark, topic, source, brokers, glob), output, _home(spark, "raw-archive", topic), fmt,
                      available_now=run_seconds is None, run_seconds=run_seconds)
 
 
 def sentiment(spark: SparkSession, source_topic: str, group: str, out_topic_path: str, out_topic: str,
-              source: str | None = None, brokers: str | None = None, run_seconds: float | None = None) -> None:
+              source: str | None = None, brokers: str | None = None, run_seconds: float | None = None,
+              glob: str | None = None) -> None:
     """Label ``source_topic`` and publish one result per record, resuming for ``group``."""
-    jobs.sentiment_to_topic(_source(spark, source_topic, source, brokers), out_topic_path, out_topic,
+    jobs.sentiment_to_topic(_source(spark, source_topic, source, brokers, glob), out_topic_path, out_topic,
                             _home(spark, "sentiment", group, source_topic), available_now=run_seconds is None,
                             run_seconds=run_seconds)
 
 
 def live_view(spark: SparkSession, topic: str, spec: str, source: str | None = None, brokers: str | None = None,
-              run_seconds: float | None = None) -> views.MaterializedView:
+              run_seconds: float | None = None, glob: str | None = None) -> views.MaterializedView:
     """Typed source over ``topic`` under a SQL spec, and its per-second view."""
-    typed = payloads.typed_source(_source(spark, topic, source, brokers), resolve("sql", spec, topic))
+    typed = payloads.typed_source(_source(spark, topic, source, brokers, glob), resolve("sql", spec, topic))
     return views.maintain_per_second_view(typed, _home(spark, "live-view", topic), run_seconds is None, 30, run_seconds)
 
 
@@ -75,6 +78,7 @@ def main(argv: list[str] | None = None) -> None:
         s = sub.add_parser(name)
         s.add_argument("--topic", required=True)
         s.add_argument("--source")
+        s.add_argument("--glob", help="only files of the source folder whose names match")
         s.add_argument("--brokers")
         s.add_argument("--run-seconds", type=float)
         if name in ("lake-ingest", "raw-archive"):
@@ -90,13 +94,13 @@ def main(argv: list[str] | None = None) -> None:
     a = p.parse_args(argv)
     spark = SparkSession.builder.config("spark.sql.session.timeZone", "UTC").getOrCreate()
     if a.job == "lake-ingest":
-        lake_ingest(spark, a.topic, a.run_seconds, a.output, a.format, a.spec, a.style, a.source, a.brokers)
+        lake_ingest(spark, a.topic, a.run_seconds, a.output, a.format, a.spec, a.style, a.source, a.brokers, a.glob)
     elif a.job == "raw-archive":
-        raw_archive(spark, a.topic, a.run_seconds, a.output, a.format, a.source, a.brokers)
+        raw_archive(spark, a.topic, a.run_seconds, a.output, a.format, a.source, a.brokers, a.glob)
     elif a.job == "sentiment":
-        sentiment(spark, a.topic, a.group, a.out_path, a.out_topic, a.source, a.brokers, a.run_seconds)
+        sentiment(spark, a.topic, a.group, a.out_path, a.out_topic, a.source, a.brokers, a.run_seconds, a.glob)
     else:
-        live_view(spark, a.topic, a.spec, a.source, a.brokers, a.run_seconds)
+        live_view(spark, a.topic, a.spec, a.source, a.brokers, a.run_seconds, a.glob)
 
 
 if __name__ == "__main__":

@@ -173,3 +173,13 @@ def test_launched_lake_ingest_resumes_from_its_checkpoint(spark):
     t, _ = entry.lake_ingest(spark, "message", None, out, "json", spec, source=landing)
     assert first == src.filter(half).num_rows
     assert t.read("main").count() == src.num_rows
+
+
+def test_command_line_archives_a_topic(spark):
+    from rillet.streaming import entry
+
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out = os.path.join(scratch, "archive")
+    entry.main(["raw-archive", "--topic", "lines", "--source", tdir(), "--glob", "topic_records.parquet", "--output", out])
+    got = spark.read.schema(jobs.RAW_DDL).json(out).count()
+    assert got == read_table(spark, tdir(), "topic_records").where("topic = 'lines'").count()
