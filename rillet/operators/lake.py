@@ -52,11 +52,21 @@ class StagedTable:
     def exists(self) -> bool:
         return _exists(self.spark, self._p("schema"))
 
-    def create(self, ddl: str, replace: bool = False) -> "StagedTable":
-        """Create the empty table with both branches; never replaces unasked."""
+    def create(self, ddl: str, replace: bool = False, checkpoint: str | None = None) -> "StagedTable":
+        """Create the empty table with both branches; never replaces unasked.
+
+        ``checkpoint`` ties the table to the one streaming checkpoint whose
+        batch ids name its batches: a stream with another checkpoint would
+        restart at batch 0 and overwrite staged batches, so it is refused.
+        """
         if self.exists() and not replace:
+            owner = self.checkpoint()
+            if checkpoint is not None and owner is not None and owner != checkpoint:
+                raise ValueError(f"table {self.root} is written by checkpoint {owner}, not {checkpoint}")
             return self
-        self.spark.createDataFrame([(ddl,)], "ddl string").write.mode("overwrite").parquet(self._p("schema"))
+        self.spark.createDataFrame([(ddl, checkpoint)], "ddl string, checkpoint string").write.mode(
+            "overwrite"
+        ).parquet(self._p("schema"))
         self.spark.createDataFrame([], "batch_id bigint, committed_at timestamp, added_records bigint").write.mode(
             "overwrite"
         ).parquet(self._p("commits"))
@@ -67,6 +77,10 @@ class StagedTable:
     def ddl(self) -> str:
         return self.spark.read.parquet(self._p("schema")).first()["ddl"]
 
+    def checkpoint(self) -> str | None:
+        """The streaming checkpoint this table is tied to, if any."""
+        return self.spark.read.parquet(self._p("schema")).first()["checkpoint"]
+
     # -- writes
 
     def stage(self, rows: DataFrame, batch_id: int) -> None:

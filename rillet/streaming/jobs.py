@@ -95,7 +95,7 @@ def lake_ingest(
     """
     spark = source.sparkSession
     columns = resolve(style, spec, topic)
-    table = lake.StagedTable(spark, table_root).create(to_ddl(columns))
+    table = lake.StagedTable(spark, table_root).create(to_ddl(columns), checkpoint=sub(root, "checkpoint"))
     if payload_format == "json":
         decoded = payloads.decode_json(source, columns, keep=())
     elif payload_format == "avro":

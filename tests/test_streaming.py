@@ -183,3 +183,14 @@ def test_command_line_archives_a_topic(spark):
     entry.main(["raw-archive", "--topic", "lines", "--source", tdir(), "--glob", "topic_records.parquet", "--output", out])
     got = spark.read.schema(jobs.RAW_DDL).json(out).count()
     assert got == read_table(spark, tdir(), "topic_records").where("topic = 'lines'").count()
+
+
+def test_staged_table_refuses_a_second_checkpoint(spark):
+    import pytest
+
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    root = os.path.join(scratch, "t")
+    lake.StagedTable(spark, root).create("a bigint", checkpoint="/cp/one")
+    assert lake.StagedTable(spark, root).create("a bigint", checkpoint="/cp/one").checkpoint() == "/cp/one"
+    with pytest.raises(ValueError):
+        lake.StagedTable(spark, root).create("a bigint", checkpoint="/cp/two")
