@@ -37,9 +37,10 @@ def _dated_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def stage_by_day(spark: SparkSession, tables_dir: str) -> tuple[lake.StagedTable, list]:
+def stage_by_day(spark: SparkSession, tables_dir: str, audit: bool = True) -> tuple[lake.StagedTable, list]:
     """Stage decoded messages one batch per UTC day, publishing after
-    ``PUBLISH_AFTER``; returns the table and branch counts at each point."""
+    ``PUBLISH_AFTER``; returns the table and, when ``audit``, the branch
+    counts before publishing, after it and at the end."""
     cols = resolve("json", MESSAGE_JSON_SPEC)
     t = lake.StagedTable(spark, new_run_dir(spark, "staged-message")).create(to_ddl(cols))
     rows = _dated_rows(spark, tables_dir)
@@ -47,16 +48,18 @@ def stage_by_day(spark: SparkSession, tables_dir: str) -> tuple[lake.StagedTable
         F.datediff(F.lit(PUBLISH_AFTER).cast("date"), F.lit("1970-01-01").cast("date"))
     ).first()[0]
     t.stage_by(rows.where(F.col("_day") <= cut), "_day")
-    audits = [("before_publish", t.audit())]
+    audits = [("before_publish", t.audit())] if audit else []
     t.publish()
-    audits.append(("after_publish", t.audit()))
+    if audit:
+        audits.append(("after_publish", t.audit()))
     t.stage_by(rows.where((F.col("_day") > cut) | F.col("_day").isNull()), "_day")
-    audits.append(("end", t.audit()))
+    if audit:
+        audits.append(("end", t.audit()))
     return t, audits
 
 
 def read_branch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t, _ = stage_by_day(spark, tables_dir)
+    t, _ = stage_by_day(spark, tables_dir, audit=False)
     cols = [c for c, _ in resolve("json", MESSAGE_JSON_SPEC)]
     main = t.read(lake.MAIN).select(F.lit("main").alias("branch"), *cols)
     staging = t.read(lake.STAGING).select(F.lit("staging").alias("branch"), *cols)
