@@ -30,7 +30,9 @@ def sentiment_results(
     processed_at.
 
     Objects whose message is null or not a string, JSON that is not an
-    object, and null payloads give ``Error``.
+    object, and null payloads give ``Error``.  The processing clock is
+    ``now`` (default ``current_timestamp()``), which Spark fixes once per
+    query, so the records of one micro-batch share one processing time.
     """
     st = message_stage(frames, keep)
     mt = F.col("_mt")
