@@ -43,15 +43,6 @@ def encode_string(name: str) -> Column:
     return F.expr(f"concat({length}, encode(`{name}`, 'UTF-8'))")
 
 
-def head_bytes(name: str, n: int = 20) -> Column:
-    """The first ``n`` bytes of binary column ``name`` as ints 0-255."""
-    h = f"hex(substring(`{name}`, 1, {n}))"
-    return F.expr(
-        f"transform(sequence(0, CAST(length({h}) / 2 AS INT) - 1), "
-        f"i -> CAST(conv(substring({h}, i * 2 + 1, 2), 16, 10) AS INT))"
-    )
-
-
 def bytes_at(name: str, start_sql: str, n: int = 10) -> Column:
     """``n`` bytes of binary column ``name`` from 0-based ``start_sql``, as ints."""
     h = f"hex(substring(`{name}`, CAST(({start_sql}) + 1 AS INT), {n}))"

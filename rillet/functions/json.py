@@ -35,16 +35,6 @@ def is_json_object(text: Column) -> Column:
     return is_json(text) & F.coalesce(text.rlike(r"^[ \t\n\r]*\{"), F.lit(False))
 
 
-def parse_object(text: Column, schema: str) -> Column:
-    """Parse a JSON object into a struct; null unless ``text`` is an object.
-
-    String fields take a JSON string as is and any other value as its JSON
-    text; bigint fields take only JSON integers within 64 bits.  A repeated
-    member keeps its last value.
-    """
-    return F.when(is_json_object(text), F.from_json(text, schema))
-
-
 def variant_type(v: Column) -> Column:
     """Type name of a variant value: STRING, BIGINT, VOID (JSON null), ..."""
     return F.schema_of_variant(v)
@@ -55,19 +45,6 @@ def string_member(v: Column) -> Column:
     return F.when(variant_type(v) == "STRING", F.variant_get(v, "$", "string"))
 
 
-def text_member(v: Column) -> Column:
-    """A JSON string as is; any other non-null value as its JSON text."""
-    t = variant_type(v)
-    return F.when(t == "STRING", F.variant_get(v, "$", "string")).when(
-        v.isNotNull() & (t != "VOID"), default_style(F.to_json(v))
-    )
-
-
-def integer_member(v: Column) -> Column:
-    """The member as bigint when it is a JSON integer within 64 bits."""
-    return F.when(variant_type(v) == "BIGINT", F.variant_get(v, "$", "bigint"))
-
-
 def _escape_non_ascii(token: Column) -> Column:
     """Write every non-ASCII character of a JSON string token as \\uXXXX
     (a surrogate pair above U+FFFF), lower-case hex."""

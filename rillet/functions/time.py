@@ -20,11 +20,6 @@ def millis_to_second(ms: Column) -> Column:
     return F.when(F.abs(ms) <= _MAX_MILLIS, F.timestamp_seconds(seconds.cast("bigint")))
 
 
-def epoch_millis(ts: Column) -> Column:
-    """Timestamp to epoch milliseconds, floored."""
-    return F.unix_millis(ts)
-
-
 def clock_text(ts: Column) -> Column:
     """Timestamp as 'yyyy-MM-dd HH:mm:ss' in the session time zone."""
     return F.date_format(ts, "yyyy-MM-dd HH:mm:ss")
