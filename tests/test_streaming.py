@@ -194,3 +194,35 @@ def test_staged_table_refuses_a_second_checkpoint(spark):
     assert lake.StagedTable(spark, root).create("a bigint", checkpoint="/cp/one").checkpoint() == "/cp/one"
     with pytest.raises(ValueError):
         lake.StagedTable(spark, root).create("a bigint", checkpoint="/cp/two")
+
+
+def test_text_export_rolls_at_the_line_bound(spark):
+    from rillet.operators import sentiment
+
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    src = stream_topics(spark, tdir(), "message", glob="topic_records.parquet")
+    out = os.path.join(scratch, "text")
+    jobs.export_text(sentiment.sentiment_results(src, keep=()), out, scratch, max_lines=1000)
+    lines = spark.read.text(out).select(F.col("_metadata.file_name").alias("file"))
+    per_file = [r["count"] for r in lines.groupBy("file").count().collect()]
+    total = read_table(spark, tdir(), "topic_records").where("topic = 'message'").count()
+    assert sum(per_file) == total and max(per_file) <= 1000 and len(per_file) >= total // 1000
+
+
+def test_sentiment_job_resumes_for_its_group(spark):
+    from rillet.streaming import entry
+
+    src = pq.read_table(table_path(tdir(), "topic_records"))
+    src = src.filter(pc.equal(src["topic"], "message"))
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing = os.path.join(scratch, "topics")
+    out = os.path.join(scratch, "out")
+    early = pc.less(src["offset"], 900)
+    _land(src, landing, [early], ["a.parquet"])
+    group = os.path.basename(scratch)
+    entry.sentiment(spark, "message", group, out, "sentiment", source=landing)
+    _land(src, landing, [pc.invert(early)], ["b.parquet"])
+    entry.sentiment(spark, "message", group, out, "sentiment", source=landing)
+    got = jobs.read_sentiment_topic(spark, out, "sentiment")
+    assert got.count() == src.num_rows
+    assert got.select("partition", "offset").distinct().count() == len({(p, o) for p, o in zip(src["partition"].to_pylist(), src["offset"].to_pylist())})
