@@ -60,3 +60,10 @@ def test_sentence_tokens_cover_every_record(spark):
             assert len(r.sentences) >= 1
             if not any(ch.isalnum() for ch in m):
                 assert r.sentences == [[m]]
+
+
+def test_avro_field_list_decode_drops_undeclared_members(spark):
+    full = PM.decode_json(spark, tdir("odd")).select("partition", "offset", "message", "created_at", "event_id")
+    avro = PM.decode_json_avro_spec(spark, tdir("odd"))
+    assert avro.columns == ["partition", "offset", "message", "created_at", "event_id"]
+    assert sorted(avro.collect(), key=repr) == sorted(full.collect(), key=repr)
