@@ -16,9 +16,11 @@ import zlib
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rillet.llm.ranks import rank_within
+
 
 def fill_closest(counts: dict[int, int], room: int) -> dict[int, int]:
     """The multiset of lengths, within ``counts``, with the largest sum that fits ``room``.
@@ -110,17 +112,11 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     counts per input partition, so a length shared by a third of all pieces is
     dealt by many tasks.
     """
-    tagged = pieces.withColumn("_part", F.spark_partition_id()).checkpoint()
-    counts = tagged.groupBy("_part", "length").agg(F.count(F.lit(1)).alias("n"))
-    histogram = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
-    places = plan_sequences(histogram, capacity)
+    ranked, sizes = rank_within(pieces, "length", ["doc_id", "start"], "_rank")
+    places = plan_sequences(dict(map(tuple, sizes.collect())), capacity)
     plan = pieces.sparkSession.createDataFrame(
         places, "length bigint, first bigint, ranks bigint, times bigint, sequence bigint, at bigint"
     )
-    before = F.sum("n").over(Window.partitionBy("length").orderBy("_part")) - F.col("n")
-    starts = counts.select("_part", "length", before.alias("before"))
-    rank = F.row_number().over(Window.partitionBy("_part", "length").orderBy("doc_id", "start")) - 1
-    ranked = tagged.withColumn("_rank", rank).join(starts, ["_part", "length"]).withColumn("_rank", F.expr("_rank + before"))
     placed = ranked.join(
         F.broadcast(plan.withColumnRenamed("length", "fits")),
         F.expr("length = fits and _rank >= first and _rank < first + ranks"),

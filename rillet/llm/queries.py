@@ -8,7 +8,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm import packing, repeats, simhash, token_files, tokens, toxicity
+from rillet.llm import (
+    packing,
+    permutation_index,
+    piece_codec,
+    repeats,
+    sharding,
+    simhash,
+    token_files,
+    tokens,
+    toxicity,
+    vector_graph,
+)
 from rillet.sources.tables import new_run_dir, read_table
 
 SEQUENCE_TOKENS = 2048
@@ -58,3 +69,26 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return toxicity.score(docs, model).select(
         "doc_id", out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
     )
+
+
+def piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SentencePiece ids of every document and the text they decode to, as digests."""
+    load = partial(piece_codec.codec, _tokenizer("piece_bpe_32k.model"))
+    return piece_codec.encode_and_decode(read_table(spark, tables_dir, "documents"), load, digest=True)
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents dealt to 40 shards of nearly equal bytes."""
+    dealt = sharding.deal_to_shards(read_table(spark, tables_dir, "documents"), 40)
+    return dealt.select("*", F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest other vectors, by inner product, of every vector whose id is divisible by 20."""
+    rows = read_table(spark, tables_dir, "embeddings")
+    return permutation_index.nearest(rows, rows.where("vec_id % 20 = 0"), k=20)
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vectors of equal label with a cosine of 0.93 or more, as link counts and components."""
+    return vector_graph.near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"), least=0.93)

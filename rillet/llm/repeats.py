@@ -118,7 +118,9 @@ def repeated_windows(docs: DataFrame, span: int) -> DataFrame:
     again = paths.groupBy("seed").agg(
         F.count(F.lit(1)).alias("copies"), (F.min("path") != F.max("path")).alias("branches")
     )
-    paths = paths.join(again.where("copies > 1").select("seed", "branches"), "seed").checkpoint()
+    # written first, so that the join below shuffles both sides itself and can split a seed with very many places
+    again = again.where("copies > 1").select("seed", "branches").checkpoint()
+    paths = paths.join(again, "seed").checkpoint()
 
     different = (
         paths.where("branches")
@@ -129,7 +131,7 @@ def repeated_windows(docs: DataFrame, span: int) -> DataFrame:
         F.collect_list(F.struct("seed", "path", "copies", "at.start", "at.n")).alias("places")
     )
     windows = _windows(docs.join(wanted, "row").select("text", "places"), span)
-    counts = windows.groupBy("seed", "window").agg(F.sum("copies").alias("total")).where("total > 1")
+    counts = windows.groupBy("seed", "window").agg(F.sum("copies").alias("total")).where("total > 1").checkpoint()
     masks = (
         windows.join(counts, ["seed", "window"])
         .groupBy("seed", "path")

@@ -17,7 +17,7 @@ from functools import lru_cache
 import tiktoken
 from tokenizers import Tokenizer
 
-KEPT = 500_000
+KEPT = 200_000
 # the split pattern of the byte-level vocabulary
 _BYTE_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _RARE_BLANK = re.compile("[\t\r\x0b\x0c\x1c-\x1f\x85\xa0  -     　]")
@@ -25,14 +25,14 @@ _WIDE_BLANKS = ("   ", "\n  ", "  \n", "\n \n")
 
 
 class Recent(dict):
-    """Values of a function for the keys asked last: at most twice ``KEPT``, the older half dropped at once."""
+    """Values of a function for the keys asked last: at most twice ``kept``, the older half dropped at once."""
 
-    def __init__(self, make: Callable[[str], object]) -> None:
+    def __init__(self, make: Callable[[str], object], kept: int = KEPT) -> None:
         super().__init__()
-        self._make, self._older = make, {}
+        self._make, self._kept, self._older = make, kept, {}
 
     def __missing__(self, key: str) -> object:
-        if len(self) >= KEPT:
+        if len(self) >= self._kept:
             self._older = dict(self)
             self.clear()
         value = self._older.get(key)
