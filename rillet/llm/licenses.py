@@ -2,8 +2,8 @@
 
 Every line of a text is compared with short licence notices by the cosine of
 their TF-IDF vectors.  Document frequencies of the notices' words are counted
-over the lines of all texts.  Only lines that share a word with a notice get a
-vector, so most lines cost one set lookup.
+over all texts.  A line can only match if it holds one of a notice's heaviest
+words, so other lines get no vector.
 """
 
 from __future__ import annotations
@@ -36,24 +36,15 @@ def _terms(line: str) -> Counter:
     return Counter(_TERM.findall(line.lower()))
 
 
-def _lines(batches: Iterator[pa.RecordBatch], known: set[str]) -> Iterator[tuple[pa.RecordBatch, int, str | None]]:
-    """(batch, row, line) for lines with a known word; the other lines of a text as None."""
-    some = re.compile("|".join(sorted(map(re.escape, known), key=len, reverse=True)))
-    for batch in batches:
-        for row, text in enumerate(batch["text"]):
-            for line in (text.as_py() or "").split("\n"):
-                yield batch, row, line if some.search(line.lower()) else None
-
-
 def _frequencies(files: DataFrame, known: set[str]) -> tuple[dict[str, int], int]:
-    """In how many lines each known word stands, and the number of lines."""
+    """In how many texts each known word stands, and the number of texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter = Counter()
-        for _, _, line in _lines(batches, known):
-            seen[""] += 1
-            if line is not None:
-                seen.update(known.intersection(_terms(line)))
+        for batch in batches:
+            for text in batch["text"]:
+                seen.update(known.intersection(_TERM.findall((text.as_py() or "").lower())))
+            seen[""] += batch.num_rows
         yield pa.record_batch([pa.array(list(seen), pa.string()), pa.array(list(seen.values()), pa.int64())], ["term", "n"])
 
     sums = files.select("text").mapInArrow(run, "term string, n bigint").groupBy("term").agg(F.sum("n"))
@@ -61,13 +52,26 @@ def _frequencies(files: DataFrame, known: set[str]) -> tuple[dict[str, int], int
     return held, held.pop("", 0)
 
 
+def _needed_terms(notice: Counter, idf: dict[str, float], least: float) -> set[str]:
+    """The heaviest words of a notice: a line without any of them stays below ``least``."""
+    weights = {t: (n * idf[t]) ** 2 for t, n in notice.items()}
+    needed, rest = set(), sum(weights.values())
+    most = rest * least**2
+    for term in sorted(weights, key=lambda t: (-weights[t], t)):
+        if rest < most:
+            break
+        needed.add(term)
+        rest -= weights[term]
+    return needed
+
+
 def find_notices(files: DataFrame, least: float = 0.8, notices: dict[str, str] = NOTICES) -> DataFrame:
     """``files`` without its text, with the licence of its best matching line and the cosine, or nulls below ``least``."""
     vectors = {name: _terms(text) for name, text in notices.items()}
     known = set().union(*vectors.values())
-    frequency, lines = _frequencies(files, known)
-    rare = float(np.log(1 + lines))
-    idf = {t: float(np.log((1 + lines) / (1 + frequency.get(t, 0)))) + 0.01 for t in known}
+    frequency, texts = _frequencies(files, known)
+    rare = float(np.log(1 + texts))
+    idf = {t: float(np.log((1 + texts) / (1 + frequency.get(t, 0)))) + 0.01 for t in known}
 
     def length(terms: Counter) -> float:
         return sum((n * idf.get(t, rare)) ** 2 for t, n in terms.items()) ** 0.5
@@ -80,14 +84,18 @@ def find_notices(files: DataFrame, least: float = 0.8, notices: dict[str, str] =
         dots = ((sum(n * terms[t] * idf[t] ** 2 for t, n in v.items()) / (size * norms[name]), name) for name, v in vectors.items())
         return min(dots, key=lambda d: (-d[0], d[1]))
 
+    needed = set().union(*(_needed_terms(v, idf, least) for v in vectors.values()))
+    some = re.compile("|".join(map(re.escape, sorted(needed))))
     rest = [c for c in files.columns if c not in ("text", "licence", "similarity")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             best: dict[int, tuple[float, str]] = {}
-            for _, row, line in _lines(iter([batch]), known):
-                if line is not None and (found := match(line))[0] >= least and found[0] > best.get(row, (0.0, ""))[0]:
-                    best[row] = found
+            for row, text in enumerate(batch["text"]):
+                text = (text.as_py() or "").lower()
+                for line in text.split("\n") if some.search(text) else ():
+                    if some.search(line) and (found := match(line))[0] >= least and found[0] > best.get(row, (0.0, ""))[0]:
+                        best[row] = found
             held = [best.get(i, (None, None)) for i in range(batch.num_rows)]
             columns = [pa.array([h[i] for h in held], t) for i, t in ((1, pa.string()), (0, pa.float64()))]
             yield pa.record_batch([batch["rest"], *columns], ["rest", "licence", "similarity"])
