@@ -85,7 +85,7 @@ def find_notices(files: DataFrame, least: float = 0.8, notices: dict[str, str] =
         return min(dots, key=lambda d: (-d[0], d[1]))
 
     needed = set().union(*(_needed_terms(v, idf, least) for v in vectors.values()))
-    some = re.compile("|".join(map(re.escape, sorted(needed))))
+    some = re.compile(rf"\b(?:{'|'.join(map(re.escape, sorted(needed)))})\b")
     rest = [c for c in files.columns if c not in ("text", "licence", "similarity")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
