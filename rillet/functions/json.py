@@ -18,6 +18,12 @@ def utf8_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
+def _elements(array: Column) -> Column:
+    """Number of elements of a strict JSON array: no single quotes, bare control characters or NaN."""
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    return F.size(F.from_json(array, "array<string>", strict))
+
+
 def is_json(text: Column) -> Column:
     """True when ``text`` as a whole is exactly one JSON value.
 
@@ -25,8 +31,8 @@ def is_json(text: Column) -> Column:
     the count.  Only a ``]`` inside ``t`` can close the array early and fake
     it, so texts holding one are also checked as ``[t]``, which must hold one.
     """
-    two = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
-    one = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    two = _elements(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    one = _elements(F.concat(F.lit("["), text, F.lit("]"))) == 1
     return F.coalesce(two & F.when(text.contains("]"), one).otherwise(F.lit(True)), F.lit(False))
 
 

@@ -181,7 +181,7 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def line_walk(snapshots: DataFrame, max_rounds: int = 64) -> tuple[DataFrame, list[DataFrame]]:
+def line_walk(snapshots: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     """Per snapshot: depth, records and root of its line, and whether the
     line ends at an absent parent.
 
@@ -208,7 +208,7 @@ def line_walk(snapshots: DataFrame, max_rounds: int = 64) -> tuple[DataFrame, li
     # rounds every pointer has skipped 2^r snapshots, so ceil(log2 n) rounds
     # reach every line's end (and bound the work should parents form a cycle).
     largest = s.groupBy("table_name").count().agg(F.max("count")).first()[0] or 1
-    rounds = min(max_rounds, max(1, math.ceil(math.log2(largest))))
+    rounds = max(1, math.ceil(math.log2(largest)))
     for _ in range(rounds):
         j = state.select(
             "table_name",
@@ -219,18 +219,19 @@ def line_walk(snapshots: DataFrame, max_rounds: int = 64) -> tuple[DataFrame, li
             F.col("root").alias("j_root"),
             F.col("truncated").alias("j_truncated"),
         )
-        joined = state.join(j, ["table_name", "jump"], "left")
-        hop = F.col("jump").isNotNull()
+        # Finished lines have no pointer; kept out of the join, they cannot meet in one task.
+        finished = state.where("jump is null").select(state.columns)
+        joined = state.where("jump is not null").join(j, ["table_name", "jump"])
         state = _checkpointed(
             joined.select(
                 "table_name",
                 "snapshot_id",
-                F.when(hop, F.col("j_jump")).alias("jump"),
-                F.when(hop, F.col("depth") + F.col("j_depth")).otherwise(F.col("depth")).alias("depth"),
-                F.when(hop, F.col("records") + F.col("j_records")).otherwise(F.col("records")).alias("records"),
-                F.when(hop, F.col("j_root")).otherwise(F.col("root")).alias("root"),
-                F.when(hop, F.col("j_truncated")).otherwise(F.col("truncated")).alias("truncated"),
-            )
+                F.col("j_jump").alias("jump"),
+                (F.col("depth") + F.col("j_depth")).alias("depth"),
+                (F.col("records") + F.col("j_records")).alias("records"),
+                F.col("j_root").alias("root"),
+                F.col("j_truncated").alias("truncated"),
+            ).union(finished)
         )
         jumps.append(state.select("table_name", "snapshot_id", "jump"))
     return state.drop("jump"), jumps[:-1] if len(jumps) > 1 else jumps

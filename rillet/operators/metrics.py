@@ -100,22 +100,14 @@ def typed_records(frames: DataFrame) -> DataFrame:
 def tail_records(frames: DataFrame, n: int = 5) -> DataFrame:
     """The last ``n`` records by (timestamp, partition, offset), copies once.
 
-    A top-k over the rows, widened until it holds ``n`` distinct records,
-    so stored copies cannot push a record out and no full sort or
-    de-duplication of the topic is needed.
+    The last ``n`` record positions are found first, without reading any
+    payload; only the records there are decoded.
     """
+    place = ["timestamp", "partition", "offset"]
+    last = frames.select(*place).distinct().orderBy(*[F.desc(c) for c in place]).limit(n)
+    typed = typed_records(frames.join(F.broadcast(last), place)).dropDuplicates(["partition", "offset"])
     order = [F.desc("kafka_timestamp"), F.desc("partition"), F.desc("offset")]
-    typed = typed_records(frames)
-    k = n
-    while True:
-        top = typed.orderBy(*order).limit(k).dropDuplicates(["partition", "offset"])
-        if top.count() >= n or k >= (1 << 40):
-            break
-        total = typed.limit(k + 1).count()
-        if total <= k:
-            break
-        k *= 4
-    return top.orderBy(*order).limit(n).select(
+    return typed.orderBy(*order).select(
         "kafka_timestamp", "created_at", "message", "event_id", "partition", "offset"
     )
 
@@ -174,7 +166,7 @@ def arrival_delay(frames: DataFrame, late_seconds: int = 60, accuracy: int = 10_
     the figure to read before choosing a lateness bound for a windowed view.
     """
     dec = decode_json(frames, [("created_at", "bigint")], keep=("timestamp",))
-    delay = ((F.unix_millis("timestamp") - F.col("created_at")) / 1000.0).alias("delay")
+    delay = (F.try_subtract(F.unix_millis("timestamp"), F.col("created_at")) / 1000.0).alias("delay")
     timed = dec.select(F.date_trunc("hour", "timestamp").alias("hour"), delay)
     stats = timed.groupBy("hour").agg(
         F.count("delay").alias("records"),

@@ -37,5 +37,8 @@ def file_to_topic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).write.partitionBy("topic").parquet(sub(root, "topics"))
     files.ingest_summary(src).write.parquet(sub(root, "summary"))
     files.unreadable_files(src).write.parquet(sub(root, "unreadable"))
-    written = spark.read.parquet(sub(root, "topics"))
+    # With a schema, topic names that look like numbers stay text.
+    number = placed.schema["record_no"].dataType.simpleString()
+    shape = f"topic string, path string, record_no {number}, value binary"
+    written = spark.read.schema(shape).parquet(sub(root, "topics"))
     return written.select("path", "topic", F.col("record_no").cast("int"), "value")

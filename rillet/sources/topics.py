@@ -67,19 +67,21 @@ def stream_kafka(
     starting_offsets: str = "earliest",
     read_committed: bool = False,
     min_partitions: int | None = None,
+    fail_on_data_loss: bool = True,
 ) -> DataFrame:
     """Unbounded read of a Kafka topic (needs the Kafka connector on the classpath).
 
     Each topic partition is split into offset ranges so that a micro-batch
     has at least ``min_partitions`` tasks (default: the cluster's cores),
-    which spreads payload parsing without a shuffle.
+    which spreads payload parsing without a shuffle.  The job stops when
+    offsets it has yet to read are gone, unless ``fail_on_data_loss`` is off.
     """
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
-        .option("failOnDataLoss", "false")
+        .option("failOnDataLoss", str(fail_on_data_loss).lower())
         .option("includeHeaders", "true")
         .option("minPartitions", min_partitions or spark.sparkContext.defaultParallelism)
     )
