@@ -25,4 +25,4 @@ def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
 def first_by_hash(rows: DataFrame, key: str, vector: str, n: int) -> np.ndarray:
     """At most ``n`` vectors, those with the smallest hash of their key, as a matrix."""
     held = rows.select(key, vector).orderBy(F.xxhash64(key), key).limit(n).collect()
-    return np.array([r[vector] for r in held], dtype=np.float64).reshape(len(held), -1)
+    return np.array([r[vector] for r in held], dtype=np.float64) if held else np.zeros((0, 0))
