@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from rillet.llm.text import RunHashes, Words, slices
 
-SEED_WORDS = 12
+SEED_WORDS = 8
 
 
 def _row_key(doc_id: str = "doc_id", text: str = "text") -> Column:
@@ -109,12 +109,14 @@ def _windows(places: DataFrame, span: int) -> DataFrame:
 
 
 def repeated_windows(docs: DataFrame, span: int) -> DataFrame:
-    """(row, places): for each row of ``docs`` (row, text) with repeated windows, where they start.
+    """(row, places): for each row of ``docs`` (row, rest, text) with repeated windows, where they start.
 
     ``places`` lists (start, mask): bit i of mask stands for the window that
-    starts at word start + i.
+    starts at word start + i.  A caller that joins the result with ``docs`` on
+    row shuffles the texts once: the lookup of source coordinates reads the
+    same exchange, which is why it carries ``rest`` along.
     """
-    paths = _cut_into_paths(docs, span)
+    paths = _cut_into_paths(docs.select("row", "text"), span)
     again = paths.groupBy("seed").agg(
         F.count(F.lit(1)).alias("copies"), (F.min("path") != F.max("path")).alias("branches")
     )
@@ -130,8 +132,8 @@ def repeated_windows(docs: DataFrame, span: int) -> DataFrame:
     wanted = different.groupBy(F.col("at.row").alias("row")).agg(
         F.collect_list(F.struct("seed", "path", "copies", "at.start", "at.n")).alias("places")
     )
-    windows = _windows(docs.join(wanted, "row").select("text", "places"), span)
-    counts = windows.groupBy("seed", "window").agg(F.sum("copies").alias("total")).where("total > 1").checkpoint()
+    windows = _windows(docs.join(wanted, "row").select("rest", "text", "places"), span)
+    counts = windows.groupBy("seed", "window").agg(F.sum("copies").alias("total")).where("total > 1")
     masks = (
         windows.join(counts, ["seed", "window"])
         .groupBy("seed", "path")
@@ -172,10 +174,8 @@ def remove_repeated_passages(docs: DataFrame, span: int = 35, digest: bool = Fal
     """
     out = "kept_sha256" if digest else "kept_text"
     rest = [c for c in docs.columns if c not in ("text", "n_words", "n_removed", out)]
-    keyed = docs.select(_row_key().alias("row"), "text")
-    found = repeated_windows(keyed, span)
     full = docs.select(_row_key().alias("row"), F.struct(*rest).alias("rest"), "text")
-    joined = full.join(found, "row", "left").select("rest", "text", "places")
+    joined = full.join(repeated_windows(full, span), "row", "left").select("rest", "text", "places")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
