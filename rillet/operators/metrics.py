@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from rillet.functions.time import millis_to_second
 from rillet.operators.payloads import decode_json
@@ -183,3 +184,28 @@ def arrival_delay(frames: DataFrame, late_seconds: int = 60, accuracy: int = 10_
         "max_delay",
         "late_records",
     )
+
+
+def offset_gaps(frames: DataFrame, block: int = 1_000_000) -> DataFrame:
+    """Each unbroken run of offsets missing from a topic partition, with the record times around it.
+
+    Neighbours are found inside blocks of ``block`` offsets, so a partition
+    with most of the records is read by many tasks; a second, small window
+    over one row per block closes the gaps between blocks.
+    """
+    place = ["topic", "partition", "_block"]
+    rows = frames.select("topic", "partition", "offset", "timestamp", F.floor(F.col("offset") / block).alias("_block"))
+    rows = rows.repartition(*place).groupBy(*place, "offset").agg(F.min("timestamp").alias("timestamp"))
+    here = F.struct("offset", "timestamp")
+    inside = rows.select(*place[:2], here.alias("a"), F.lead(here).over(Window.partitionBy(*place).orderBy("offset")).alias("b"))
+    ends = rows.groupBy(*place).agg(F.min(here).alias("first"), F.max(here).alias("last"))
+    following = F.lead("first").over(Window.partitionBy(*place[:2]).orderBy("_block"))
+    pairs = inside.union(ends.select(*place[:2], F.col("last").alias("a"), following.alias("b")))
+    return pairs.where("b.offset > a.offset + 1").select(
+        *place[:2],
+        (F.col("a.offset") + 1).alias("first_missing"),
+        (F.col("b.offset") - 1).alias("last_missing"),
+        (F.col("b.offset") - F.col("a.offset") - 1).alias("missing"),
+        F.col("a.timestamp").alias("before"),
+        F.col("b.timestamp").alias("after"),
+    )

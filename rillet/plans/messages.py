@@ -35,6 +35,11 @@ def typed_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     return payloads.typed_source(messages(spark, tables_dir), resolve("sql", MESSAGE_SQL_SPEC, "message"))
 
 
+def offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offsets missing from each topic partition: records lost before they were stored."""
+    return metrics.offset_gaps(topic_frames(spark, tables_dir))
+
+
 def extract_message(spark: SparkSession, tables_dir: str) -> DataFrame:
     return payloads.extract_message(messages(spark, tables_dir))
 
