@@ -140,7 +140,9 @@ def repeated_windows(docs: DataFrame, span: int) -> DataFrame:
         .agg(F.bit_or(F.expr("shiftleft(1L, cast(i as int))")).alias("mask"))
     )
     whole = paths.where("not branches").withColumn("mask", F.expr("shiftleft(1L, cast(n as int)) - 1"))
-    partly = paths.where("branches").join(masks, ["seed", "path"])
+    # joined by a key of its own: masks are then shuffled for the join, which lets Spark split a path with very many places
+    key = F.struct("seed", "path").alias("key")
+    partly = paths.where("branches").select(key, "row", "start").join(masks.select(key, "mask"), "key")
     found = whole.select("row", "start", "mask").union(partly.select("row", "start", "mask"))
     return found.groupBy("row").agg(F.collect_list(F.struct("start", "mask")).alias("places"))
 
