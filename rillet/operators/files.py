@@ -118,6 +118,13 @@ def _csv_fields(record: Column) -> Column:
     )
 
 
+def _covers(content: Column, records: Column) -> Column:
+    """True when ``records`` make up the whole CSV text; an unclosed quote leaves a rest."""
+    normalised = F.regexp_replace(content, r"\r\n|\r", "\n")
+    covered = F.aggregate(records, F.lit(0).cast("bigint"), lambda acc, r: acc + F.length(r) + 1)
+    return covered == F.length(normalised) + F.when(normalised.endswith("\n") | (normalised == ""), 0).otherwise(1)
+
+
 def csv_parsed(files: DataFrame) -> DataFrame:
     """CSV files with their header and an array of non-empty records.
 
@@ -127,14 +134,11 @@ def csv_parsed(files: DataFrame) -> DataFrame:
     csv = files.where(F.col("format") == "csv").select(
         "path", "topic", "content", _csv_records(F.col("content")).alias("_recs")
     )
-    normalised = F.regexp_replace(F.col("content"), r"\r\n|\r", "\n")
-    covered = F.aggregate(F.col("_recs"), F.lit(0).cast("bigint"), lambda acc, r: acc + F.length(r) + 1)
-    expected = F.length(normalised) + F.when(normalised.endswith("\n") | (normalised == ""), 0).otherwise(1)
     recs = F.filter(F.col("_recs"), lambda r: r != "")
     return csv.select(
         "path",
         "topic",
-        (covered == expected).alias("readable"),
+        _covers(F.col("content"), F.col("_recs")).alias("readable"),
         F.when(F.size(recs) > 0, _csv_fields(F.get(recs, 0))).alias("header"),
         F.slice(recs, 2, F.greatest(F.size(recs) - 1, F.lit(0))).alias("_data"),
     )
@@ -144,22 +148,22 @@ def csv_records(files: DataFrame) -> DataFrame:
     """One row per data record: path, record_no, fields (header -> text), extra.
 
     A repeated header name keeps the later field; missing trailing fields
-    map to null; fields beyond the header go to ``extra`` in order.
+    map to null; fields beyond the header go to ``extra`` in order.  A file
+    with an unclosed quote is unreadable and gives no records.
     """
-    parsed = csv_parsed(files).where(F.col("header").isNotNull())
-    exploded = parsed.select(
-        "path", "topic", "header", F.posexplode("_data").alias("_pos", "_rec")
-    ).select(
-        "path", "topic", "header", (F.col("_pos") + 1).cast("int").alias("record_no"),
-        _csv_fields(F.col("_rec")).alias("_vals"),
-    )
+    parsed = csv_parsed(files).where(F.col("readable") & F.col("header").isNotNull())
     h = F.col("header")
     n = F.size(h)
     keep = F.filter(
         F.sequence(F.lit(1), n), lambda i: ~F.array_contains(F.slice(h, i + 1, F.greatest(n - i, F.lit(1))), F.get(h, i - 1)) | (i == n)
     )
-    names = F.transform(keep, lambda i: F.get(h, i - 1))
-    vals = F.transform(keep, lambda i: F.get(F.col("_vals"), i - 1))
+    # the names and their places are worked out once per file, before its records are spread over rows
+    headed = parsed.select("path", "topic", "header", "_data", keep.alias("_keep"))
+    exploded = headed.select("path", "topic", "header", "_keep", F.posexplode("_data").alias("_pos", "_rec")).select(
+        "path", "topic", "header", "_keep", (F.col("_pos") + 1).cast("int").alias("record_no"), _csv_fields(F.col("_rec")).alias("_vals")
+    )
+    names = F.transform("_keep", lambda i: F.get(h, i - 1))
+    vals = F.transform("_keep", lambda i: F.get(F.col("_vals"), i - 1))
     extra_n = F.size(F.col("_vals")) - n
     return exploded.select(
         "path",
@@ -180,15 +184,17 @@ def _element_texts(text: Column) -> Column:
     """JSON texts of the elements of a top-level array, null if not one.
 
     Elements are read as variants; an array the variant reader rejects (an
-    object with a repeated key) is read again as strings, where objects,
-    arrays and scalars keep their JSON text and string elements are quoted
-    again.  In that second reading a string whose content is itself one
-    JSON value (such as "5") cannot be told from that value.
+    object with a repeated key) is read again as strings.  That drops the
+    quotes of string elements, so every string of the text first gets a
+    leading ``s``, with which no other JSON value begins.
     """
+    string = r'((?:[^"\\]|\\.)*+)"'
     as_variant = F.transform(F.from_json(text, "array<variant>"), lambda v: F.coalesce(F.to_json(v), F.lit("null")))
     as_string = F.transform(
-        F.from_json(text, "array<string>"),
-        lambda x: F.when(x.isNull(), F.lit("null")).when(J.is_json(x), x).otherwise(_quoted(x)),
+        F.from_json(F.regexp_replace(text, f'"{string}', '"s$1"'), "array<string>"),
+        lambda x: F.when(x.isNull(), F.lit("null"))
+        .when(x.startswith("s"), _quoted(x.substr(F.lit(2), F.length(x))))
+        .otherwise(F.regexp_replace(x, f'"s{string}', '"$1"')),
     )
     is_array = J.is_json(text) & text.rlike(r"^[ \t\n\r]*\[")
     return F.when(is_array, F.coalesce(as_variant, as_string))
@@ -213,10 +219,11 @@ def ingest_summary(files: DataFrame) -> DataFrame:
     """Per file: records the tool produces and bytes it reads."""
     fmt, path = F.col("format"), F.col("path")
     line_count = F.size(split_lines(F.col("content")))
-    csv_count = F.size(F.filter(_csv_records(F.col("content")), lambda r: r != "")) - 1
+    records = _csv_records(F.col("content"))
+    csv_count = F.when(_covers(F.col("content"), records), F.size(F.filter(records, lambda r: r != "")) - 1)
     messages = (
         F.when(fmt.isin("text", "avro") | ((fmt == "json") & ~_is_json_path(path)), line_count)
-        .when(fmt == "csv", F.greatest(csv_count, F.lit(0)))
+        .when(fmt == "csv", F.greatest(F.coalesce(csv_count, F.lit(0)), F.lit(0)))
         .when((fmt == "json") & _is_json_path(path), json_array_length(files))
     )
     return files.select(

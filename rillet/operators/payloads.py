@@ -47,6 +47,12 @@ def parse_stage(frames: DataFrame, keep: tuple[str, ...], ddl: str | None) -> Da
     return o.select(*keep, "_text", "_json", "_obj", F.when(F.col("_obj"), F.from_json("_text", ddl)).alias("_p"))
 
 
+def _unread_text(name: str) -> Column:
+    """JSON text of a member that the variant reader gives up on, as an object in it repeats a name; else null."""
+    missing = F.col("_obj") & F.col("_p").getField(name).isNull()
+    return F.when(missing, F.from_json("_text", f"`{name}` string").getField(name))
+
+
 def _ddl(columns: list[tuple[str, str]]) -> str:
     unsupported = [t for _, t in columns if t not in _PARSE_TYPE]
     if unsupported:
@@ -68,14 +74,15 @@ def typed_stage(parsed: DataFrame, keep: tuple[str, ...], columns: list[tuple[st
     kinds = [
         J.variant_type(F.col(f"_m{i}")).alias(f"_k{i}") for i, (_, t) in enumerate(columns) if t == "string"
     ]
-    m = parsed.select(*keep, *members).select(*keep, *[f"_m{i}" for i in range(len(columns))], *kinds)
+    unread = [_unread_text(n).alias(f"_u{i}") for i, (n, t) in enumerate(columns) if t == "string"]
+    m = parsed.select(*keep, *members, *unread).select("*", *kinds)
     out = []
     for i, (name, typ) in enumerate(columns):
         c = F.col(f"_m{i}")
         if typ == "string":
             k = F.col(f"_k{i}")
             c = F.when(k == "STRING", F.variant_get(c, "$", "string")).when(
-                c.isNotNull() & (k != "VOID"), J.default_style(F.to_json(c))
+                F.coalesce(k, F.lit("")) != "VOID", J.default_style(F.coalesce(F.to_json(c), F.col(f"_u{i}")))
             )
         elif typ == "timestamp":
             c = millis_to_timestamp(c)
@@ -112,7 +119,9 @@ def message_stage(frames: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     as a variant) and ``_mt`` (its JSON type)."""
     keep = list(keep)
     p = parse_stage(frames, tuple(keep), "message variant")
-    m = p.select(*keep, "_text", "_json", "_obj", F.col("_p").getField("message").alias("_m"))
+    # only its type matters where the message is no string, so any object can stand for an unread one
+    unread = F.when(_unread_text("message").isNotNull(), F.parse_json(F.lit("{}")))
+    m = p.select(*keep, "_text", "_json", "_obj", F.coalesce(F.col("_p").getField("message"), unread).alias("_m"))
     return m.select(*keep, "_text", "_json", "_obj", "_m", J.variant_type(F.col("_m")).alias("_mt"))
 
 
