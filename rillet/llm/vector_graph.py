@@ -8,8 +8,11 @@ greedily from the medoid, and once inside the wanted range spreads to all
 neighbours in range.  Found pairs are checked by exact cosine.
 
 Links of all shards are united into one graph for the components.  Recall is
-audited against exact counts for a fixed number of vectors; if it falls short,
-shards overlap more and the search runs again.
+audited against exact counts for a fixed number of vectors and for copies of
+them moved to the wanted cosine, so there are always hard links to find.  Every
+vector counts the same, so large groups do not hide lone pairs.  If recall falls
+short, shards overlap more, searches keep more nodes, and all runs again; at
+last every vector is compared with all others.
 """
 
 from __future__ import annotations
@@ -22,16 +25,17 @@ from pyspark.sql import functions as F
 from rillet.llm.components import connected_components
 from rillet.llm.vectors import first_by_hash, matrix, usable
 
-DEGREE, BEAM, SLACK = 16, 24, 1.2
+DEGREE, BEAM, SLACK = 16, 64, 1.2
 SHARD_ROWS, TILE_ROWS, MOST_CENTRES = 4096, 2048, 1024
+ASKING_TILES = 8  # tiles of searching vectors that share one built graph
 AUDITED, WANTED_RECALL = 256, 0.99
 
 
 class NeighbourGraph:
     """A flat graph over unit vectors, grown in batches."""
 
-    def __init__(self, unit: np.ndarray) -> None:
-        self.unit = unit
+    def __init__(self, unit: np.ndarray, beam: int = BEAM) -> None:
+        self.unit, self.beam = unit, beam
         self.links = np.full((len(unit), 2 * DEGREE), -1)
         self.medoid = int(np.argmax(unit @ unit.mean(axis=0)))
         order = np.concatenate([[self.medoid], np.delete(np.arange(len(unit)), self.medoid)])
@@ -45,8 +49,8 @@ class NeighbourGraph:
     def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Greedy search from the medoid for all queries at once: the nodes and cosines of each beam, best first."""
         n = len(queries)
-        at, seen, rows = np.full((n, BEAM), -1), np.zeros((n, len(self.unit)), dtype=bool), np.arange(n)
-        near, left = np.full((n, BEAM), -2.0), np.zeros((n, BEAM), dtype=bool)
+        at, seen, rows = np.full((n, self.beam), -1), np.zeros((n, len(self.unit)), dtype=bool), np.arange(n)
+        near, left = np.full((n, self.beam), -2.0), np.zeros((n, self.beam), dtype=bool)
         at[:, 0], near[:, 0], left[:, 0], seen[:, self.medoid] = self.medoid, queries @ self.unit[self.medoid], True, True
         while len(rows := np.flatnonzero(left.any(axis=1))):
             first = np.argmax(left[rows], axis=1)
@@ -58,7 +62,7 @@ class NeighbourGraph:
             found = np.full(nodes.shape, -2.0)
             found[r, c] = np.einsum("ij,ij->i", queries[rows[r]], self.unit[nodes[r, c]])
             every = np.hstack([near[rows], found])
-            best = np.argsort(-every, axis=1, kind="stable")[:, :BEAM]
+            best = np.argsort(-every, axis=1, kind="stable")[:, :self.beam]
             near[rows] = np.take_along_axis(every, best, axis=1)
             at[rows] = np.take_along_axis(np.hstack([at[rows], nodes]), best, axis=1)
             left[rows] = np.take_along_axis(np.hstack([left[rows], new]), best, axis=1)
@@ -127,6 +131,22 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def _moved(unit: np.ndarray, cosine: float) -> np.ndarray:
+    """Each unit vector turned in a random direction until its cosine with the old one is ``cosine``."""
+    aside = np.random.default_rng(0).normal(size=unit.shape)
+    aside -= (aside * unit).sum(axis=1, keepdims=True) * unit
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-9)
+    return cosine * unit + (1 - cosine**2) ** 0.5 * aside
+
+
+def _first_overlap(unit: np.ndarray, moved: np.ndarray, centres: np.ndarray) -> int:
+    """In how many shards a vector must lie for nearly all its moved copies to have their home in one of them."""
+    near = unit @ centres.T
+    home = np.take_along_axis(near, np.argmax(moved @ centres.T, axis=1)[:, None], axis=1)
+    needed = np.sort((near > home).sum(axis=1) + 1)
+    return min(len(centres), max(2, int(needed[int(len(needed) * (1 + WANTED_RECALL) / 2)])))
+
+
 def _least_reached(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
     """For nodes 0 to n - 1 the least node reached over the links a-b."""
     least = np.arange(n)
@@ -139,8 +159,12 @@ def _least_reached(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
             return least
 
 
-def _search_shards(classes: DataFrame, centres: np.ndarray, overlap: int, least: float) -> DataFrame:
-    """(node, root, found) per class and tile: a link of the tile's spanning forest and the vectors found."""
+def _search_shards(classes: DataFrame, centres: np.ndarray, overlap: int, beam: int, least: float) -> DataFrame:
+    """(node, root, found, moved) per class and tile: a link of the tile's spanning forest and the vectors found.
+
+    Classes without copies are moved ones: they search, but nothing finds or
+    links them.  A beam as wide as a tile stands for comparing all pairs.
+    """
 
     def deal(batches):
         for batch in batches:
@@ -151,53 +175,62 @@ def _search_shards(classes: DataFrame, centres: np.ndarray, overlap: int, least:
     members = dealt.select("label", "node", "copies", "embedding", F.posexplode("shards").alias("turn", "shard")).checkpoint()
     sizes = members.groupBy("label", "shard").agg(F.ceil(F.count(F.lit(1)) / TILE_ROWS).alias("tiles")).checkpoint()
     members = members.join(sizes, ["label", "shard"]).withColumn("own", F.pmod(F.xxhash64("node"), "tiles"))
-    other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("tiles") - 1))
     key = ["label", "shard", "asking", "held"]
-    held = members.select("*", F.col("own").alias("held"), other.alias("asking"))
-    asking = members.where("turn = 0").select("*", F.col("own").alias("asking"), other.alias("held"))
+    groups = F.ceil(F.col("tiles") / ASKING_TILES)
+    every_group = F.explode(F.sequence(F.lit(0).cast("bigint"), groups - 1))
+    every_tile = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("tiles") - 1))
+    held = members.where("copies > 0").select("*", F.col("own").alias("held"), every_group.alias("asking"))
+    asking = members.where("turn = 0").select("*", F.pmod("own", groups).alias("asking"), every_tile.alias("held"))
+
+    def answer(asking: pa.Table, names: np.ndarray, copies: np.ndarray, within) -> pa.Table:
+        own, moved = asking["node"].to_numpy(), asking["copies"].to_numpy() == 0
+        q, t = within(_unit(matrix(asking["embedding"])), least)
+        met = np.bincount(q, copies[t], len(own)).astype(np.int64)
+        other = (own[q] != names[t]) & ~moved[q]
+        q, t = q[other], t[other]
+        every, place = np.unique(np.concatenate([own, names]), return_inverse=True)
+        root = every[_least_reached(place[: len(own)][q], place[len(own) :][t], len(every))]
+        found = np.zeros(len(every), dtype=np.int64)
+        np.add.at(found, place[: len(own)][q], copies[t])
+        some = (found > 0) | (root != every)
+        parts = (every[some], own[moved]), (root[some], own[moved]), (found[some], met[moved]), (0 * found[some], moved[moved])
+        return pa.table({k: pa.array(np.concatenate(p), pa.int64()) for k, p in zip(shape.names, parts)}, shape)
+
+    shape = pa.schema([(k, pa.int64()) for k in ("node", "root", "found", "moved")])
 
     def search(asking: pa.Table, held: pa.Table) -> pa.Table:
-        out = {"node": [], "root": [], "found": []}
-        if asking.num_rows and held.num_rows:
-            names, copies = held["node"].to_numpy(), held["copies"].to_numpy()
-            own = asking["node"].to_numpy()
-            graph = NeighbourGraph(_unit(matrix(held["embedding"])))
-            q, t = graph.within(_unit(matrix(asking["embedding"])), least)
-            other = own[q] != names[t]
-            q, t = q[other], t[other]
-            every, place = np.unique(np.concatenate([own, names]), return_inverse=True)
-            root = every[_least_reached(place[: len(own)][q], place[len(own) :][t], len(every))]
-            found = np.zeros(len(every), dtype=np.int64)
-            np.add.at(found, place[: len(own)][q], copies[t])
-            some = (found > 0) | (root != every)
-            out = {"node": every[some], "root": root[some], "found": found[some]}
-        return pa.table({k: pa.array(v, pa.int64()) for k, v in out.items()})
+        if not asking.num_rows or not held.num_rows:
+            return shape.empty_table()
+        unit = _unit(matrix(held["embedding"]))
+        within = NeighbourGraph(unit, beam).within if beam < TILE_ROWS else lambda asked, least: np.nonzero(asked @ unit.T >= least)
+        names, copies = held["node"].to_numpy(), held["copies"].to_numpy()
+        parts = [asking.slice(i, TILE_ROWS) for i in range(0, asking.num_rows, TILE_ROWS)]
+        return pa.concat_tables([answer(part, names, copies, within) for part in parts])
 
     asking = asking.toDF(*asking.columns)  # new column identities, as both sides stem from one table
     both = asking.groupBy(*key).cogroup(held.groupBy(*key))
-    return both.applyInArrow(search, "node bigint, root bigint, found bigint").checkpoint()
+    return both.applyInArrow(search, "node bigint, root bigint, found bigint, moved bigint").checkpoint()
 
 
-def _recall(classes: DataFrame, found: DataFrame, least: float) -> float:
-    """Share of the links of ``AUDITED`` classes that the search found, by exact comparison with all vectors."""
-    asked = classes.orderBy(F.xxhash64("node")).limit(AUDITED).collect()
-    if not asked:
-        return 1.0
-    names, labels = (np.array([r[k] for r in asked]) for k in ("node", "label"))
-    unit = _unit(np.array([r["embedding"] for r in asked], dtype=np.float64))
+def _recall(classes: DataFrame, asked: DataFrame, found: DataFrame, least: float) -> float:
+    """Mean share of its links that the search found for a vector of ``asked``: of the plain or the moved ones, whichever is less."""
+    rows = asked.collect()  # twice AUDITED at most
+    names, labels, own = (np.array([r[k] for r in rows]) for k in ("node", "label", "copies"))
+    unit, moved = _unit(np.array([r["embedding"] for r in rows], dtype=np.float64)), (own == 0).astype(np.int64)
 
     def count(batches):
         total = np.zeros(len(names), dtype=np.int64)
         for batch in batches:
             near = _unit(matrix(batch["embedding"])) @ unit.T >= least
-            near &= (batch["label"].to_numpy()[:, None] == labels) & (batch["node"].to_numpy()[:, None] != names)
+            near &= batch["label"].to_numpy()[:, None] == labels
+            near &= (batch["node"].to_numpy()[:, None] != names) | (moved == 1)
             total += (near * batch["copies"].to_numpy()[:, None]).sum(axis=0)
-        yield pa.record_batch([pa.array(names), pa.array(total)], ["node", "n"])
+        yield pa.record_batch([pa.array(names), pa.array(moved), pa.array(total)], ["node", "moved", "n"])
 
-    exact = classes.mapInArrow(count, "node bigint, n bigint").groupBy("node").agg(F.sum("n").alias("n"))
-    both = exact.join(found.groupBy("node").agg(F.sum("found").alias("found")), "node", "left")
-    n, got = both.agg(F.sum("n"), F.sum(F.least("n", F.coalesce("found", F.lit(0))))).first()
-    return got / n if n else 1.0
+    exact = classes.mapInArrow(count, "node bigint, moved bigint, n bigint").groupBy("node", "moved").agg(F.sum("n").alias("n"))
+    both = exact.where("n > 0").join(found.groupBy("node", "moved").agg(F.sum("found").alias("found")), ["node", "moved"], "left")
+    share = F.least("n", F.coalesce("found", F.lit(0))) / F.col("n")
+    return min((r.share for r in both.groupBy("moved").agg(F.avg(share).alias("share")).collect()), default=1.0)
 
 
 def near_duplicate_vectors(rows: DataFrame, least: float = 0.93) -> DataFrame:
@@ -213,16 +246,27 @@ def near_duplicate_vectors(rows: DataFrame, least: float = 0.93) -> DataFrame:
     live = rows.where(usable("embedding")).where("label is not null and vec_id is not null")
     classes = live.groupBy("label", "embedding").agg(F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies"))
     classes = classes.select("label", "node", "copies", "embedding").checkpoint()
-    n = classes.count()
+    n = classes.groupBy("label").count().agg(F.max("count")).first()[0] or 0  # of the largest label, as labels are searched apart
     centres = first_by_hash(classes, "node", "embedding", min(MOST_CENTRES, -(-n // SHARD_ROWS)))
     alone = rows.select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"))
     if n:
-        overlap = 2
+        centres = _unit(centres)
+        picked = classes.orderBy(F.xxhash64(F.lit(1), "node")).limit(AUDITED).collect()
+        unit = _unit(np.array([r["embedding"] for r in picked], dtype=np.float64))
+        moved = _moved(unit, min(1.0, least + 1e-6))  # the margin outweighs rounding to single precision
+        copies = [(r["label"], r["node"], 0, v) for r, v in zip(picked, moved.tolist())]
+        asked = rows.sparkSession.createDataFrame([*map(tuple, picked), *copies], classes.schema)
+        every = classes.union(asked.where("copies = 0"))
+        overlap, beam = _first_overlap(unit, moved, centres), BEAM
         while True:
-            found = _search_shards(classes, _unit(centres), overlap, least)
-            if overlap >= len(centres) or _recall(classes, found, least) >= WANTED_RECALL:
+            if overlap == len(centres):  # every shard would hold all vectors
+                centres, overlap = centres[:1], 1
+            found = _search_shards(every, centres, overlap, beam, least)
+            if beam >= TILE_ROWS or _recall(classes, asked, found, least) >= WANTED_RECALL:
                 break
-            overlap *= 2
+            beam = 2 * beam if overlap < len(centres) else TILE_ROWS
+            overlap = min(2 * overlap, len(centres))
+        found = found.where("moved = 0")
         groups = connected_components(found, "node", "root").withColumnRenamed("component", "least")
         links = found.groupBy("node").agg(F.sum("found").alias("found"))
         known = classes.join(links, "node", "left").join(groups, "node", "left")
