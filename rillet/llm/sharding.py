@@ -3,7 +3,7 @@
 Copies of a text form a group with a vector of bytes, words and rows.  Groups
 are placed largest first on the shard whose free capacity has the highest dot
 product with that vector.  A group larger than a small part of a shard is cut
-into several first.  Groups are spread over blocks by hash, and every block
+into several first, down to single rows where the text itself is long.  Groups are spread over blocks by hash, and every block
 fills all shards evenly on its own, so blocks are independent tasks of bounded
 size and their sums stay even.
 """
@@ -54,7 +54,8 @@ def deal_to_shards(docs: DataFrame, shards: int) -> DataFrame:
     total, n = groups.agg(F.sum("all"), F.count(F.lit(1))).first()
     most = max(1, (total or 0) // (shards * 20))
     cuts = groups.select("_text", "text_crc32", F.ceil(F.col("all") / most).alias("_cuts"))
-    salt = F.pmod(F.xxhash64("doc_id", "_text"), F.when(F.col("size") * 2 > most, 1).otherwise(F.col("_cuts")))
+    row = F.monotonically_increasing_id()
+    salt = F.when(F.col("_cuts") == 1, 0).when(F.col("size") * 2 > most, row).otherwise(F.pmod(F.xxhash64(row), "_cuts"))
     rows = rows.join(cuts, ["_text", "text_crc32"]).withColumn("_cut", salt).drop("_cuts").checkpoint()
     key = ["_text", "text_crc32", "_cut"]
     parts = rows.groupBy(*key).agg(F.sum("size").alias("bytes"), F.sum("_words").alias("words"), F.count(F.lit(1)).alias("rows"))
