@@ -12,6 +12,7 @@ from rillet.llm import (
     packing,
     permutation_index,
     piece_codec,
+    quality_rules,
     repeats,
     sharding,
     simhash,
@@ -92,3 +93,13 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vectors of equal label with a cosine of 0.93 or more, as link counts and components."""
     return vector_graph.near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"), least=0.93)
+
+
+def judged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality measurements of every document and the verdict of the newest policy."""
+    judged = quality_rules.ledger(read_table(spark, tables_dir, "documents"))
+    base, newest = min(quality_rules.POLICIES), max(quality_rules.POLICIES)
+    return judged.select(
+        "doc_id", *quality_rules.MEASUREMENTS[:5], (~quality_rules.passes(base)).alias("base_failed"),
+        quality_rules.passes(newest).alias("kept"), "failures",
+    )
