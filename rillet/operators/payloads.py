@@ -135,13 +135,14 @@ def extract_message(frames: DataFrame, keep: tuple[str, ...] = ("partition", "of
 _ADMISSION = [("origin_id", "STRING"), ("event_id", "STRING"), ("created_at", "BIGINT"), ("message", "STRING")]
 
 
-def split_admitted(frames: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_admitted(frames: DataFrame, also: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Split message records into (admitted, rejected) for the model consumer.
 
     Admitted records carry JSON-string ``origin_id``, ``event_id`` and
     ``message`` and a JSON-integer ``created_at``; they come out typed.  The
     rest come out raw (partition, offset, timestamp, value) for quarantine.
-    The two outputs partition the input.
+    The two outputs partition the input.  ``also`` names further columns of
+    the record for the admitted output: ``timestamp`` or ``value``.
     """
     keep = ("partition", "offset", "timestamp", "value")
     ddl = ", ".join(f"{n} variant" for n, _ in _ADMISSION)
@@ -158,7 +159,7 @@ def split_admitted(frames: DataFrame) -> tuple[DataFrame, DataFrame]:
     admitted = keep_where(
         marked,
         F.col("_admitted"),
-        [F.col("partition"), F.col("offset")]
+        [F.col(c) for c in ("partition", "offset", *also)]
         + [F.variant_get(n, "$", "bigint" if kind == "BIGINT" else "string").alias(n) for n, kind in _ADMISSION],
     )
     rejected = keep_where(marked, ~F.col("_admitted"), [F.col(c) for c in ("partition", "offset", "timestamp", "value")])

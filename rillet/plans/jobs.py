@@ -18,7 +18,7 @@ from rillet.plans.messages import MESSAGE_AVRO_SPEC, MESSAGE_JSON_SPEC, MESSAGE_
 from rillet.sources import topic_store
 from rillet.sources.tables import new_run_dir, table_path
 from rillet.sources.topics import stream_topics
-from rillet.streaming import jobs, views
+from rillet.streaming import jobs, live_backfill, merged, views
 from rillet.streaming.runner import sub
 
 TOPIC_FILE = "topic_records.parquet"
@@ -146,6 +146,42 @@ def change_capture_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cc.delivered().select(v.alias("e")).select("e.*")
 
 
+def live_backfill_job(spark: SparkSession, tables_dir: str, batches: int = 4) -> DataFrame:
+    """Copy the keyed table to a consumer while its writes go on; the rows the consumer holds at the end.
+
+    The stored writes arrive in ``batches`` by write order, with a part of the
+    backfill after each.
+    """
+    writes = table(spark, tables_dir, "table_writes")
+    job = live_backfill.LiveBackfill(spark, new_run_dir(spark, "live-backfill"), table(spark, tables_dir, "keyed_rows"), parts=batches + 2)
+    first, last = writes.agg(F.coalesce(F.min("seq"), F.lit(0)), F.coalesce(F.max("seq"), F.lit(0))).first()
+    span = (last - first) // batches + 1
+    for n in range(batches):
+        job.apply(writes.where(F.col("seq").between(first + n * span, first + (n + 1) * span - 1)), n)
+    job.finish()
+    return live_backfill.consume(job.delivered())
+
+
+def message_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep admitted messages in a table keyed by producer run and event id, one row however often they are sent."""
+    records = merged.admitted_messages(_stream(spark, tables_dir, MESSAGE_TOPIC))
+    root = new_run_dir(spark, "message-table")
+    kept = merged.keyed_deliveries(records, root, "messages", ["origin_id", "event_id"], ["message", "created_at"])
+    return merged.read_deliveries(kept)
+
+
+def row_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every row of the keyed table and when it held, from the streamed change topic."""
+    history = merged.row_history(_stream(spark, tables_dir, CDC_TOPIC), new_run_dir(spark, "row-history"))
+    return merged.row_versions(history.read())
+
+
+def view_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the newest event time trails the newest record time, summed up from one reading per micro-batch."""
+    readings = merged.watch_lag(_stream(spark, tables_dir, MESSAGE_TOPIC), new_run_dir(spark, "view-lag"))
+    return merged.lag_of(readings.read())
+
+
 def cdc_topic_tally(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Read the cdc topic until idle, route its events, then count them."""
     root = new_run_dir(spark, "cdc-tally")

@@ -201,10 +201,13 @@ class KeyedTableStream:
     def table(self) -> DataFrame:
         return self.versions.read()
 
-    def events(self) -> DataFrame:
-        if not fs_exists(self.spark, sub(self.root, "events")):
-            return self.spark.createDataFrame([], EVENT_DDL)
-        return self.spark.read.parquet(sub(self.root, "events")).drop("batch_id")
+    def events(self, keep_batch: bool = False) -> DataFrame:
+        """Events of all micro-batches, with the batch id if asked for."""
+        if fs_exists(self.spark, sub(self.root, "events")):
+            events = self.spark.read.parquet(sub(self.root, "events"))
+        else:
+            events = self.spark.createDataFrame([], f"{EVENT_DDL}, batch_id int")
+        return events if keep_batch else events.drop("batch_id")
 
 
 def keyed_table_stream(writes_stream: DataFrame, start: DataFrame, root: str, available_now: bool = True,
@@ -305,11 +308,14 @@ class ChangeCapture:
         ``max_deliveries`` stops after that many deliveries, as a stopped job
         would; calling again continues after the cursor.
         """
-        if max_deliveries is not None and max_deliveries <= 0:
-            return
+        while (max_deliveries is None or max_deliveries > 0) and self._deliver_existing():
+            max_deliveries = None if max_deliveries is None else max_deliveries - 1
+
+    def _deliver_existing(self) -> bool:
+        """Deliver the next existing rows; true if more may follow."""
         n, cursor = self._cursor()
         if n > 0 and cursor is None:
-            return
+            return False
         rows = changes.backfill(self.start, cursor=cursor, batch_size=self.batch_size)
         rows = rows.where(F.col("position") <= self.backfill_rows).persist()
         try:
@@ -330,8 +336,7 @@ class ChangeCapture:
             ).write.mode("overwrite").parquet(self._cursor_path(n))
         finally:
             rows.unpersist()
-        if not finished:
-            self.backfill(None if max_deliveries is None else max_deliveries - 1)
+        return not finished
 
     def apply(self, writes: DataFrame, batch_id: int) -> None:
         self.table.apply(writes, batch_id)
