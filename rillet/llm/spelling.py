@@ -81,9 +81,12 @@ def _keys(side: str, at: Column) -> Column:
 
 
 def near_words(words: DataFrame) -> DataFrame:
-    """All pairs of distinct words of four letters or more that are one edit apart: (word, near), both ways round."""
+    """All pairs of distinct words that are one edit apart: (word, near), both ways round.
+
+    Words have four letters or more, of those that ``letter_runs`` finds.
+    """
     pairs = _pairs(words)
-    lists = pairs.groupBy("pair").agg(F.count(F.lit(1)).alias("n"))  # as many rows as there are pairs of letters
+    lists = F.broadcast(pairs.groupBy("pair").agg(F.count(F.lit(1)).alias("n")))  # 8,100 rows at most: pairs of 90 letters
     entry = F.struct("n", "pair", "at")
     ranked = pairs.join(lists, "pair").groupBy("word").agg(F.sort_array(F.collect_list(entry)).alias("ranked"))
     last = F.struct(F.col("ranked")[PREFIX - 1]["n"].alias("n"), F.col("ranked")[PREFIX - 1]["pair"].alias("pair"))
