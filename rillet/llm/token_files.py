@@ -130,7 +130,8 @@ def read_token_files(spark: SparkSession, path: str, digest: bool = False) -> Da
                 ends = batch["ends"][i].values.to_numpy()
                 codes = Codes([(x["chunks"], x["more"], x["ranks"]) for x in batch["levels"][i].as_py()])
                 starts = np.concatenate([[0], ends[:-1]])
-                texts = (codes.take(np.arange(a, b)).tobytes() for a, b in zip(starts.tolist(), ends.tolist()))
+                ids = codes.take(np.arange(ends[-1]))
+                texts = (ids[a:b].tobytes() for a, b in zip(starts.tolist(), ends.tolist()))
                 held = pa.array([zlib.crc32(t) for t in texts], pa.int64()) if digest else pa.array(texts, pa.binary())
                 columns = [batch["doc_ids"][i].values, pa.array(starts + batch["first"][i].as_py()), pa.array(ends - starts), held]
                 yield pa.record_batch(columns, ["doc_id", "start", "n_tokens", last])

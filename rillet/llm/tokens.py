@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import re
+import string
 from array import array
 from collections.abc import Callable
 from functools import lru_cache
@@ -17,7 +18,7 @@ from functools import lru_cache
 import tiktoken
 from tokenizers import Tokenizer
 
-KEPT = 200_000
+KEPT = 300_000
 # the split pattern of the byte-level vocabulary
 _BYTE_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _RARE_BLANK = re.compile("[\t\r\x0b\x0c\x1c-\x1f\x85\xa0  -     　]")
@@ -87,9 +88,10 @@ def _token_bytes(token: str) -> bytes:
 def word_encoder(path: str) -> Callable[[str], bytes]:
     """Encoder of the lower-casing word vocabulary in ``path``: text to ids as little-endian 32-bit integers.
 
-    Runs of Latin letters and runs of common marks are pieces of their own
-    whatever stands beside them.  They are merged with a byte marking the
-    word's end; every other chunk goes to the tokenizer itself.
+    Runs of Latin letters, single digits and runs of ASCII marks are pieces of
+    their own whatever stands beside them.  They are merged with a byte marking
+    the piece's end.  Chunks with other characters, with apostrophes, which
+    begin endings, or with what may be a special token go to the tokenizer.
     """
     exact = Tokenizer.from_file(path)
     end = "\x01"
@@ -101,13 +103,14 @@ def word_encoder(path: str) -> Callable[[str], bytes]:
     for content in special:
         ranks.pop(content.encode(), None)
     fast = tiktoken.Encoding("words", pat_str=f"[^{end}]+{end}", mergeable_ranks=ranks, special_tokens={})
-    plain = re.compile("([a-zà-öø-ÿ]*)([.,;:!?]*)")
+    letters, marks = "a-zà-öø-ÿ", re.escape("".join(c for c in string.punctuation if c != "'"))
+    plain, parts = re.compile(f"[{letters}0-9{marks}]*"), re.compile(f"[{letters}]+|[0-9]|[{marks}]+")
     piece = Recent(lambda p: _pack(fast.encode_ordinary(p + end)))
 
     def make(chunk: str) -> bytes:
-        if found := plain.fullmatch(chunk.lower()):
-            word, marks = found.groups()
-            return (piece[word] if word else b"") + (piece[marks] if marks else b"")
+        lower = chunk.lower()
+        if plain.fullmatch(lower) and "<|" not in lower:
+            return b"".join([piece[p] for p in parts.findall(lower)])
         return _pack(exact.encode(chunk, add_special_tokens=False).ids)
 
     chunk = Recent(make)
