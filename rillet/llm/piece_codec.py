@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from rillet.llm.tokens import Recent
 
 SPACE = "▁"
+MARKS = ".,;:!?"
 _UNITS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
@@ -48,11 +49,12 @@ class PieceCodec:
         self._automaton = ahocorasick.Automaton()
         for piece, i in self._id.items():
             if self._merge(piece) == [piece]:
-                self._automaton.add_word(piece, (len(piece), piece))
+                self._automaton.add_word(piece, (len(piece), i))
         self._automaton.make_automaton()
-        self._fits: dict[tuple[str, str], bool] = {}
-        self.unit = Recent(lambda u: ",".join(map(str, self._encode_unit(u))), 400_000)
-        self.unit_text = Recent(lambda ids: self._decode_ids(map(int, ids.split(","))))
+        self._not_text = self._hidden | set(self._byte)
+        self._fits: dict[tuple[int, int], bool] = {}
+        self._marks_apart = not any(a.isalpha() and b in MARKS for p in self._id for a, b in zip(p, p[1:]))
+        self.unit = Recent(self._make_unit, 400_000)
 
     def _merge(self, text: str) -> list[str]:
         """Merge characters, best score first and leftmost among equals; for the short texts of pair tests."""
@@ -68,22 +70,24 @@ class PieceCodec:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
-    def _may_follow(self, a: str, b: str) -> bool:
+    def _may_follow(self, a: int, b: int) -> bool:
         fits = self._fits.get((a, b))
         if fits is None:
             if len(self._fits) >= 1_000_000:
                 self._fits.clear()
-            fits = self._fits[a, b] = self._merge(a + b) == [a, b]
+            fits = self._fits[a, b] = self._merge(self._text[a] + self._text[b]) == [self._text[a], self._text[b]]
         return fits
 
     def _encode_unit(self, unit: str) -> list[int]:
-        last: list[str | None] = [None] * (len(unit) + 1)  # the last piece of each prefix; None: a character without piece
+        last: list[int | None] = [None] * (len(unit) + 1)  # the last piece of each prefix; None: a character without piece
         fits = self._fits.get
         for end, (size, piece) in self._automaton.iter(unit):
-            start = end + 1 - size
-            before = last[start]
-            if before is None or fits((before, piece)) or self._may_follow(before, piece):
-                last[end + 1] = piece
+            end += 1
+            if last[end] is None:
+                before = last[end - size]
+                fit = before is None or fits((before, piece))
+                if fit or (fit is None and self._may_follow(before, piece)):
+                    last[end] = piece
         out, at = [], len(unit)
         while at:
             piece = last[at]
@@ -91,21 +95,34 @@ class PieceCodec:
                 out += [self._byte_id[b] for b in reversed(unit[at - 1].encode())]
                 at -= 1
             else:
-                out.append(self._id[piece])
-                at -= len(piece)
+                out.append(piece)
+                at -= len(self._text[piece])
         return out[::-1]
 
+    def _make_unit(self, unit: str) -> tuple[str, str]:
+        """The ids of a word in decimal, joined by commas, and the text they decode to."""
+        word = unit.rstrip(MARKS)
+        if self._marks_apart and word != unit and word[-1:].isalpha():  # no piece holds a letter and the mark after it
+            (ids, text), (more, marks) = self.unit[word], self.unit[unit[len(word) :]]
+            return f"{ids},{more}", text + marks
+        ids = self._encode_unit(unit)
+        return ",".join(map(str, ids)), self._decode_ids(ids)
+
     def _units(self, text: str) -> list[str]:
         line = self._normalize(text)
         if SPACE * 2 in line or not line.startswith(SPACE):
             return _UNITS.findall(line)
         return [SPACE + w for w in line[1:].split(SPACE)]
 
-    def encode_units(self, text: str) -> list[str]:
-        """The ids of a text in decimal, joined by commas for each word."""
-        return [self.unit[u] for u in self._units(text)] if text else []
+    def encode_and_decode(self, text: str) -> tuple[str, str]:
+        """The ids of a text, in decimal and joined by commas, and the text they decode to."""
+        units = [self.unit[u] for u in self._units(text)] if text else []
+        # the space put before the first word goes
+        return ",".join([ids for ids, _ in units]), "".join([decoded for _, decoded in units]).removeprefix(" ")
 
-    def _decode_ids(self, ids: Iterator[int]) -> str:
+    def _decode_ids(self, ids: list[int]) -> str:
+        if self._not_text.isdisjoint(ids):
+            return "".join([self._text[i] for i in ids]).replace(SPACE, " ")
         held = bytearray()
         for i in ids:
             if i in self._byte:
@@ -114,10 +131,6 @@ class PieceCodec:
                 held += self._text[i].encode()
         return held.decode(errors="replace").replace(SPACE, " ")
 
-    def decode_units(self, units: list[str]) -> str:
-        """The text of the ids; the space put before the first word goes."""
-        return "".join([self.unit_text[u] for u in units]).removeprefix(" ")
-
 
 @lru_cache(maxsize=2)
 def codec(path: str) -> PieceCodec:
@@ -139,10 +152,8 @@ def encode_and_decode(docs: DataFrame, load: Callable[[], PieceCodec], digest: b
         for batch in batches:
             n, pairs = [], []
             for text in batch["text"]:
-                units = held.encode_units(text.as_py() or "")
-                ids = ",".join(units)
-                n.append(ids.count(",") + 1 if ids else 0)
-                pair = (ids, held.decode_units(units))
+                pair = held.encode_and_decode(text.as_py() or "")
+                n.append(pair[0].count(",") + 1 if pair[0] else 0)
                 pairs.append([hashlib.sha256(p.encode()).hexdigest() for p in pair] if digest else pair)
             columns = [pa.array([p[i] for p in pairs], pa.string()) for i in (0, 1)]
             yield pa.record_batch([batch["doc_id"], pa.array(n, pa.int64()), *columns], ["doc_id", "n_tokens", *names])
