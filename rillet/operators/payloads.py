@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions import json as J
+from rillet.functions.specs import IDENTIFIER
 from rillet.functions.time import millis_to_second, millis_to_timestamp
 
 # Columns of a message produced by the generators.
@@ -114,6 +115,18 @@ def typed_source(frames: DataFrame, columns: list[tuple[str, str]]) -> DataFrame
     return dec.select(*[n for n, _ in columns], "kafka_header", "kafka_timestamp")
 
 
+def define_source(spark: SparkSession, name: str, frames: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
+    """Make a typed source known to the session's SQL under ``name``; defining it again replaces it.
+
+    ``frames`` may be stored records or a stream.  The name must be a plain
+    identifier.  Returns the source, read by its name.
+    """
+    if not IDENTIFIER.fullmatch(name):
+        raise ValueError(f"not a source name: {name!r}")
+    typed_source(frames, columns).createOrReplaceTempView(name)
+    return spark.table(name)
+
+
 def message_stage(frames: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     """``keep``, ``_text``, ``_json``, ``_obj``, ``_m`` (the member ``message``
     as a variant) and ``_mt`` (its JSON type)."""

@@ -32,7 +32,7 @@ def decode_json_avro_spec(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def typed_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The message topic as declared columns plus headers and record time."""
-    return payloads.typed_source(messages(spark, tables_dir), resolve("sql", MESSAGE_SQL_SPEC, "message"))
+    return payloads.define_source(spark, "message", messages(spark, tables_dir), resolve("sql", MESSAGE_SQL_SPEC, "message"))
 
 
 def offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
