@@ -162,7 +162,7 @@ class KeyedTableStream:
 
     The table is kept as bucketed versions (:mod:`rillet.streaming.versions`)
     starting from ``start``.  Micro-batch ``n`` reads version ``n-1`` of only
-    the buckets its writes touch, folds the writes onto those rows and
+    the buckets its writes touch, applies the writes to those rows and
     commits version ``n`` of those buckets, plus the batch's events in a
     folder keyed on the batch id.  A replayed batch recomputes the same
     output from the same version and overwrites it, so nothing is emitted
@@ -189,11 +189,8 @@ class KeyedTableStream:
     def _apply(self, writes: DataFrame, batch_id: int) -> None:
         touched = self.versions.touched(writes)
         before = self.versions.read(batch_id - 1, only=touched)
-        folded_path = sub(self.root, "fold", f"batch_id={batch_id}")
-        changes.fold(before, writes).write.mode("overwrite").parquet(folded_path)
-        folded = self.spark.read.parquet(folded_path)
-        changes.events_of(folded).write.mode("overwrite").parquet(self._events_path(batch_id))
-        self.versions.write(changes.table_of(folded), batch_id, touched)
+        changes.change_feed(before, writes).write.mode("overwrite").parquet(self._events_path(batch_id))
+        self.versions.write(changes.upsert(before, writes), batch_id, touched)
 
     def last_version(self) -> int:
         return self.versions.latest()
