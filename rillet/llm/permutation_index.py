@@ -3,8 +3,8 @@
 A vector is represented by its nearest pivots in order.  Every pivot has an
 inverted file of the vectors that list it, with its place in their lists.  A
 query reads the files of its own pivots and ranks all vectors met there by the
-footrule distance of the two orders; the best share is ranked anew by the
-exact inner product.
+footrule distance of the two orders, nearness weighted by the vector's length;
+the best share is ranked anew by the exact inner product.
 
 The index is kept in blocks of rows, and queries meet it block by block.
 """
@@ -98,9 +98,10 @@ def nearest(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         if held.num_rows and asked.num_rows:
             vectors, ids = matrix(held["embedding"]), held["vec_id"].to_numpy()
             files, wanted = InvertedFiles(vectors, pivots), matrix(asked["embedding"])
+            lengths = np.linalg.norm(vectors, axis=1)
             share = min(len(ids), max(LEAST_RERANKED, int(len(ids) * RERANKED)))
             for query, name, order in zip(wanted, asked["vec_id"].to_pylist(), files.nearest(wanted)):
-                close = files.closeness(order)
+                close = files.closeness(order) * lengths
                 near = np.flatnonzero((close >= np.partition(close, len(close) - share)[len(close) - share]) & (ids != name))
                 scores = np.einsum("ij,j->i", vectors[near], query)
                 best = _best(scores, ids[near], k)

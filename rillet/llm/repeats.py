@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from rillet.llm.text import RunHashes, Words, slices
 
 SEED_WORDS = 8
+PATH_WINDOWS = 62  # longest path; the windows of one fit the bits of a long
 
 
 def _row_key(doc_id: str = "doc_id", text: str = "text") -> Column:
@@ -63,7 +64,8 @@ def _paths(words: Words, span: int) -> dict[str, np.ndarray]:
     place = np.flatnonzero(owner[:n] == owner[span - 1 :])
     new = np.ones(len(place), dtype=bool)
     new[1:] = (least[place[1:]] != least[place[:-1]]) | (owner[place[1:]] != owner[place[:-1]])
-    first = np.flatnonzero(new)
+    since = np.arange(len(place)) - np.maximum.accumulate(np.where(new, np.arange(len(place)), 0))
+    first = np.flatnonzero(since % PATH_WINDOWS == 0)
     size = np.diff(np.append(first, len(place)))
     start = place[first]
     return {
