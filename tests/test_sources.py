@@ -1,9 +1,14 @@
+import datetime as dt
 import os
 import tempfile
 
+import pytest
+
 from rillet.operators import files as FO
+from rillet.plans import jobs
 from rillet.sources.files import read_files
 from rillet.sources.jdbc import range_predicates
+from rillet.sources.topics import TOPIC_FRAME_SCHEMA
 
 
 def test_read_files_feeds_line_operators(spark):
@@ -42,3 +47,11 @@ def test_numbered_lines_across_splits(spark):
     for r in rows:
         k, i = int(r.text.split()[1]), int(r.text.split()[3])
         assert r.path.endswith(f"f{k}.txt") and r.line == i
+
+
+@pytest.mark.parametrize("files", [0, 1, 3])
+def test_streams_read_tables_of_many_files(spark, files):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = [(None, b"good %d" % i, "message", 0, i, dt.datetime(2026, 1, 1), 0, None) for i in range(files and 20)]
+    spark.createDataFrame(rows, TOPIC_FRAME_SCHEMA).repartition(max(files, 1)).write.parquet(f"{folder}/topic_records.parquet")
+    assert sorted(r.message for r in jobs.sentiment_to_table(spark, folder).collect()) == sorted(r[1].decode() for r in rows)
