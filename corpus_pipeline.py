@@ -27,9 +27,8 @@ def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Take out passages of 35 words or more that occur elsewhere; texts that lose nothing stay as they are."""
-    cut = repeats.remove_repeated_passages(docs.withColumn("_text", F.col("text")), span=35)
-    text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("_text"))
-    cut = cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    cut = repeats.remove_repeated_passages(docs, span=35, as_is=True)
+    cut = cut.withColumnRenamed("kept_text", "text").withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cut.select(docs.columns)
 
 
